@@ -175,7 +175,7 @@ FROM (SELECT record_id,
       FROM street_survey GROUP BY record_id)
 """
 
-_KEPT_CTE = f"""
+KEPT_CTE = f"""
 cur AS ({CURRENT_REGISTRY_SQL}),
 norm AS (
   SELECT record_id, municipality_code,
@@ -196,8 +196,8 @@ norm AS (
 kept AS (SELECT * FROM norm WHERE gender IS NOT NULL)
 """
 
-_PREPARED_CTE = f"""
-{_KEPT_CTE},
+PREPARED_CTE = f"""
+{KEPT_CTE},
 top_products AS (SELECT product FROM kept GROUP BY product
                  ORDER BY count(*) DESC, product LIMIT 5),
 nat_counts AS (SELECT nationality, count(*) AS n FROM kept GROUP BY nationality),
@@ -224,7 +224,7 @@ prepared AS (
 """
 
 PREPARED_SURVEY_SQL = f"""
-WITH {_PREPARED_CTE}
+WITH {PREPARED_CTE}
 SELECT record_id, municipality_code, gender, age, senior, nationality, product, disability,
   conflict_victim, indigenous, lgbtiq, association, migrant, score, risk_level
 FROM prepared
@@ -241,7 +241,7 @@ FROM ({CURRENT_REGISTRY_SQL}) GROUP BY gender
 """
 
 PRODUCT_LUMPING_MAP_SQL = f"""
-WITH {_KEPT_CTE},
+WITH {KEPT_CTE},
 counts AS (SELECT product AS value, count(*) AS n FROM kept GROUP BY product),
 ranked AS (SELECT value, n, CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank
            FROM counts)
@@ -249,14 +249,14 @@ SELECT value, n, rank, CASE WHEN rank <= 5 THEN value ELSE 'OTROS' END AS label
 """
 
 NATIONALITY_LUMPING_MAP_SQL = f"""
-WITH {_KEPT_CTE}
+WITH {KEPT_CTE}
 SELECT nationality AS value, count(*) AS n,
   CASE WHEN count(*) >= 3 THEN nationality ELSE 'OTRA' END AS label
 FROM kept GROUP BY nationality
 """
 
 CATEGORY_VALUE_COUNTS_SQL = f"""
-WITH {_PREPARED_CTE},
+WITH {PREPARED_CTE},
 long AS (
   UNPIVOT (SELECT gender, nationality, product, CAST(senior AS VARCHAR) AS senior,
              CAST(disability AS VARCHAR) AS disability,
@@ -272,7 +272,7 @@ FROM counts
 """
 
 DESCRIBE_AGE_SQL = f"""
-WITH {_PREPARED_CTE}
+WITH {PREPARED_CTE}
 SELECT count(*) AS n, count(*) FILTER (WHERE age_imputed) AS n_missing, avg(age) AS mean,
   stddev_samp(age) AS std, min(age) AS min, quantile_cont(age, 0.25) AS q25,
   quantile_cont(age, 0.5) AS q50, quantile_cont(age, 0.75) AS q75, max(age) AS max
@@ -280,7 +280,7 @@ FROM prepared
 """
 
 LEVEL_DISTRIBUTION_SQL = f"""
-WITH {_PREPARED_CTE},
+WITH {PREPARED_CTE},
 long AS (
   SELECT 'all' AS dimension, 'all' AS value, risk_level FROM prepared
   UNION ALL SELECT 'gender', gender, risk_level FROM prepared
@@ -294,14 +294,14 @@ FROM counts
 """
 
 AGE_HISTOGRAM_SQL = f"""
-WITH {_PREPARED_CTE}
+WITH {PREPARED_CTE}
 SELECT CAST(floor(age / 5.0) * 5.0 AS DOUBLE) AS band_start, count(*) AS n,
   count(*) / (SELECT count(*) FROM prepared) AS share
 FROM prepared GROUP BY 1
 """
 
 QUANTILE_AGE_BINS_SQL = f"""
-WITH {_PREPARED_CTE},
+WITH {PREPARED_CTE},
 edges AS (SELECT quantile_cont(age, [0.0, 0.25, 0.5, 0.75, 1.0]) AS e FROM prepared),
 binned AS (
   SELECT record_id, age, e,
@@ -312,7 +312,7 @@ SELECT record_id, age, bin, e[bin] AS lower, e[bin + 1] AS upper FROM binned
 """
 
 WINSORIZE_LOG_AGE_SQL = f"""
-WITH {_PREPARED_CTE},
+WITH {PREPARED_CTE},
 bounds AS (SELECT quantile_cont(age, 0.01) AS a, quantile_cont(age, 0.99) AS b FROM prepared),
 clipped AS (SELECT record_id, age, least(greatest(age, a), b) AS clipped FROM prepared, bounds)
 SELECT record_id, age, clipped, CASE WHEN clipped > -1 THEN ln(1 + clipped) END AS log_age
@@ -417,7 +417,7 @@ FROM f GROUP BY month
 """
 
 LABEL_ENCODE_DICTIONARY_SQL = f"""
-WITH {_PREPARED_CTE},
+WITH {PREPARED_CTE},
 long AS (
   SELECT DISTINCT 'gender' AS feature, gender AS value FROM prepared
   UNION SELECT DISTINCT 'nationality', nationality FROM prepared
@@ -429,7 +429,7 @@ FROM long
 """
 
 STANDARD_SCALE_AGE_SQL = f"""
-WITH {_PREPARED_CTE},
+WITH {PREPARED_CTE},
 s AS (SELECT avg(age) AS mean,
         CASE WHEN stddev_pop(age) = 0 THEN 1.0 ELSE stddev_pop(age) END AS scale
       FROM prepared)
@@ -437,7 +437,7 @@ SELECT record_id, age, (age - mean) / scale AS age_scaled, mean, scale FROM prep
 """
 
 MUNICIPAL_MEDIAN_LEVELS_SQL = f"""
-WITH {_KEPT_CTE},
+WITH {KEPT_CTE},
 pc AS (SELECT municipality_code, product, count(*) AS n FROM kept GROUP BY ALL),
 top_products AS (
   SELECT municipality_code, product FROM (
