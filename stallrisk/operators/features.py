@@ -84,13 +84,19 @@ def one_hot_categories(prepared: DataFrame, dictionary: DataFrame | None = None,
     """(record_id, feature, indicator): a 0/1 array as long as the feature's dictionary."""
     if dictionary is None:
         dictionary = label_encode_dictionary(prepared)
+    # Codes and sizes become plain columns first: a subquery may not sit inside a lambda.
+    coded = prepared.select("record_id", *[
+        c for f in features for c in (
+            F.element_at(dictionary_map(dictionary, f), F.col(f)).alias(f"_code_{f}"),
+            F.size(F.map_keys(dictionary_map(dictionary, f))).alias(f"_size_{f}"))])
+    def indicator_of(f):
+        code = F.col(f"_code_{f}")
+        return F.transform(F.sequence(F.lit(0), F.col(f"_size_{f}") - 1),
+                           lambda i: F.when(i == code, 1).otherwise(0))
+
     rows = []
     for f in features:
-        mapping = dictionary_map(dictionary, f)
-        size = F.size(F.map_keys(mapping))
-        code = F.element_at(mapping, F.col(f))
-        indicator = F.transform(F.sequence(F.lit(0), size - 1),
-                                lambda i, code=code: F.when(i == code, 1).otherwise(0))
+        indicator = indicator_of(f)
         rows.append(F.struct(F.lit(f).alias("feature"), indicator.alias("indicator")))
     # One scan: each record yields one row per feature.
-    return prepared.select("record_id", F.inline(F.array(*rows)))
+    return coded.select("record_id", F.inline(F.array(*rows)))

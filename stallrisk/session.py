@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,23 +35,31 @@ def build_session(app_name: str = "stallrisk", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Tables written by the jobs (sinks, streaming progress, lineage cuts) live
-    under it, so that every executor and a restarted driver can reach them.
+    under it, so that every executor and a restarted driver can reach them. A
+    cluster must set it. Only a local-mode session without it gets a private
+    scratch folder, created once per application.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             root = current
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running jobs that store tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(or call SparkContext.setCheckpointDir) before running jobs that store tables")
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="stallrisk-local-")
+        root = _LOCAL_ROOTS[app]
     return root.rstrip("/")
 
 

@@ -35,3 +35,23 @@ def test_job_matches_reference_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+def test_features_and_one_hot_follow_the_dictionary(spark, odd_dir):
+    prepared = {r.record_id: r for r in jobs.prepared(spark, odd_dir).collect()}
+    codes = {}
+    for r in jobs.label_encode_dictionary(spark, odd_dir).collect():
+        codes.setdefault(r.feature, {})[r.value] = r.code
+    scaled = {r.record_id: r.age_scaled for r in jobs.standard_scale_age(spark, odd_dir).collect()}
+    for r in jobs.assemble_features(spark, odd_dir).collect():
+        p = prepared[r.record_id]
+        want = [codes["gender"][p.gender], scaled[r.record_id], p.senior,
+                codes["nationality"][p.nationality], codes["product"][p.product], p.disability,
+                p.conflict_victim, p.indigenous, p.lgbtiq, p.association, p.migrant]
+        assert r.features == pytest.approx(want)
+        assert r.label == codes["risk_level"][p.risk_level]
+    for r in jobs.one_hot_categories(spark, odd_dir).collect():
+        p = prepared[r.record_id]
+        assert len(r.indicator) == len(codes[r.feature])
+        assert r.indicator.index(1) == codes[r.feature][getattr(p, r.feature)]
+        assert sum(r.indicator) == 1
