@@ -17,21 +17,37 @@ _NON_KEY = [c for c in recipe.SURVEY_COLUMNS if c != "record_id"]
 REGISTRY_COLUMNS = [*recipe.SURVEY_COLUMNS, "versions", "first_loaded_at"]
 
 
-def current_registry(survey: DataFrame, columns=None) -> DataFrame:
-    """One row per record_id: its row from the highest batch_id, plus ``versions``
-    (distinct batches seen) and ``first_loaded_at``.
+def latest_rows(survey: DataFrame, columns=None) -> DataFrame:
+    """Each record's row from its highest batch_id.
 
+    A ``row_number() = 1`` window lets Spark keep only the top row of each
+    record inside every task before the shuffle. Rows of one (record_id,
+    batch_id) are copies, so whichever of them is kept is the same.
     ``columns`` limits the carried answer columns to those a job needs, so the
     long free-text columns are neither read nor shuffled when unused.
     """
     keep = _NON_KEY if columns is None else [c for c in _NON_KEY if c in set(columns)]
-    # Rows of one (record_id, batch_id) are copies, so whichever max_by picks is the same.
-    agg = survey.groupBy("record_id").agg(
-        F.max_by(F.struct(*keep), "batch_id").alias("_latest"),
+    w = Window.partitionBy("record_id").orderBy(F.desc("batch_id"))
+    src = survey.select("record_id", "batch_id", *[c for c in keep if c != "batch_id"])
+    return (src.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+            .select("record_id", *keep))
+
+
+def current_registry(survey: DataFrame, columns=None, with_history: bool = True) -> DataFrame:
+    """One row per record_id: its row from the highest batch_id, plus ``versions``
+    (distinct batches seen) and ``first_loaded_at`` when ``with_history``.
+
+    The history comes from a narrow aggregation of (record_id, batch_id,
+    loaded_at); both sides are partitioned by record_id, so joining them adds
+    no exchange.
+    """
+    top = latest_rows(survey, columns)
+    if not with_history:
+        return top
+    history = survey.groupBy("record_id").agg(
         F.count_distinct("batch_id").alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"))
-    return agg.select("record_id", *[F.col("_latest." + c).alias(c) for c in keep],
-                      "versions", "first_loaded_at")
+    return top.join(history, "record_id")
 
 
 def registry_as_of(survey: DataFrame, as_of) -> DataFrame:

@@ -12,8 +12,10 @@ def survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "street_survey")
 
 
-def current(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    return registry.current_registry(survey(spark, data_dir), columns)
+def current(spark: SparkSession, data_dir: str, columns=None, with_history: bool = False
+            ) -> DataFrame:
+    """The current registry; ``versions`` and ``first_loaded_at`` on request."""
+    return registry.current_registry(survey(spark, data_dir), columns, with_history)
 
 
 def prepared(spark: SparkSession, data_dir: str, keep_imputed_flag: bool = False) -> DataFrame:
@@ -23,7 +25,7 @@ def prepared(spark: SparkSession, data_dir: str, keep_imputed_flag: bool = False
 
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current registry: one row per record, from its latest load batch."""
-    return current(spark, data_dir)
+    return current(spark, data_dir, with_history=True)
 
 
 def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:

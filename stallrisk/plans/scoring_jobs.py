@@ -3,10 +3,11 @@ prepared registry."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import metrics, scoring
+from ..session import cut_lineage
 from ..sources.bundles import validate_model_bundles as _validate
 from ..sources.tables import read_table
 from . import registry_jobs
@@ -153,7 +154,8 @@ def probability_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable models compared on the prepared registry, ranked by F1 then AUC."""
     models, codes = _models(spark, data_dir)
-    scored = score_registry(spark, data_dir, usable_model_ids(spark, data_dir))
+    # Materialised once: four metrics read the same scores.
+    scored = cut_lineage(score_registry(spark, data_dir, usable_model_ids(spark, data_dir)))
     acc = metrics.accuracy(scored).select("model_id", "accuracy")
     f1 = metrics.weighted_metrics(scored).select("model_id", "f1")
     auc = metrics.roc_auc(scored).select("model_id", "auc")
@@ -162,7 +164,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     status = models.select("model_id", "status")
     out = (status.join(alto, "model_id").join(acc, "model_id", "left")
            .join(f1, "model_id", "left").join(auc, "model_id", "left"))
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc_nulls_last("f1"), F.desc_nulls_last("auc"), F.asc("model_id"))
     return out.select("model_id", "status", "accuracy", "f1", "auc", "n_alto_pred",
                       F.row_number().over(w).cast("int").alias("rank"))
