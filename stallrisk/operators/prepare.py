@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import recipe
 from ..functions.text import lookup_or_null, map_values, norm_text, parse_decimal, parse_flag
+from ..session import cut_lineage
 
 PREPARED_COLUMNS = [
     "record_id", "municipality_code", "gender", "age", "senior", "nationality", "product",
@@ -140,15 +141,21 @@ PREPARE_INPUT = ["municipality_code", "gender", "age", "nationality", "product",
 
 
 def prepare_survey(registry: DataFrame, group_cols: Sequence[str] = (),
-                   keep_imputed_flag: bool = False) -> DataFrame:
+                   keep_imputed_flag: bool = False, materialize: bool = True) -> DataFrame:
     """Clean the registry and label each kept record (``PREPARED_COLUMNS``).
 
     With ``group_cols`` every statistic (product top 5, nationality threshold,
     age median, score median) is computed within the group. ``keep_imputed_flag``
     adds ``age_imputed`` (true where the age was missing or unparsable).
+
+    With ``materialize`` the normalised kept rows are written once to the
+    shared checkpoint folder: the four statistics and the labelling then read
+    that narrow table instead of each re-running the registry shuffle.
     """
     g = list(group_cols)
     kept = kept_answers(registry)
+    if materialize:
+        kept = cut_lineage(kept)
     kept = _lump_products(kept, g)
     kept = _lump_nationalities(kept, g)
     kept = _fill_median(kept, g, "age_parsed", "age")
