@@ -228,6 +228,37 @@ def append_prediction_log(scored: DataFrame, log: DataFrame) -> DataFrame:
         "product_detail", "migrant", "risk_level", "prob_vulnerable")
 
 
+class PredictionLogSink:
+    """An append-only prediction log table that never takes a request_id twice.
+
+    New rows are checked against the ids already in the stored log (and in any
+    earlier log passed as ``previous``); each append lands in its own folder,
+    written completely before it becomes visible under the log path.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def append(self, rows: DataFrame, previous: DataFrame | None = None) -> int:
+        known = [df.select("request_id") for df in (self.read(), previous) if df is not None]
+        fresh = rows.where(F.col("request_id").isNotNull())
+        for ids in known:
+            fresh = fresh.join(ids.where(F.col("request_id").isNotNull()), "request_id",
+                               "left_anti")
+        fresh = fresh.dropDuplicates(["request_id"]).select(*rows.columns)
+        fresh.write.mode("append").parquet(self.path)
+        return self.read().count()
+
+
 def request_error_summary(scored: DataFrame) -> DataFrame:
     """Invalid requests per UTC day, channel and error, with their share of the day's."""
     counts = scored.groupBy(F.to_date("received_at").alias("day"), "channel", "error").agg(

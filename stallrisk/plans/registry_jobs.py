@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features, prepare, profile, registry
+from ..session import table_path
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "street_survey")
@@ -29,8 +34,17 @@ def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, labelled registry records."""
-    return prepared(spark, data_dir)
+    """Cleaned, labelled registry records, written as the prepared registry table.
+
+    The number of rows the gender rule drops is logged.
+    """
+    reg = current(spark, data_dir, prepare.PREPARE_INPUT)
+    counts = prepare.gender_rule_counts(reg).first()
+    log.info("gender rule: %d of %d registry rows dropped, %d kept",
+             counts["dropped"], counts["rows"], counts["kept"])
+    path = table_path(spark, "prepared_registry", data_dir)
+    prepare.prepare_survey(reg).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def municipal_median_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, browse, predlog, rollups
+from ..session import cut_lineage, table_path
 from ..sources.tables import read_table
 from . import registry_jobs
 from .registry_jobs import CURRENT_REGISTRY_SQL, PREPARED_CTE
@@ -40,13 +41,11 @@ def _log(spark, data_dir):
 
 def prediction_log_normalize(spark: SparkSession, data_dir: str,
                              out_path: str | None = None) -> DataFrame:
-    """The prediction log in one vocabulary, repeated rows collapsed; written to
-    ``out_path`` as a table when given."""
-    out = predlog.prediction_log_normalize(_log(spark, data_dir))
-    if out_path:
-        out.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return out
+    """The prediction log in one vocabulary, repeated rows collapsed, written as a
+    table (at ``out_path``, or a stable folder under the shared root)."""
+    path = out_path or table_path(spark, "prediction_log_normalized", data_dir)
+    predlog.prediction_log_normalize(_log(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def prediction_log_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +82,13 @@ def browse_registry(spark: SparkSession, data_dir: str, q: str = "", sort: str =
 
 def export_registry_records(spark: SparkSession, data_dir: str,
                             out_path: str | None = None) -> DataFrame:
-    """Current registry as JSON objects; written as JSON lines to ``out_path`` when given."""
+    """Current registry as JSON objects, also written as JSON lines files (to
+    ``out_path``, or a stable folder under the shared root)."""
     reg = registry_jobs.current(spark, data_dir).select(
         *[c for c in registry_jobs.registry.recipe.SURVEY_COLUMNS])
-    out = browse.export_records(reg)
-    if out_path:
-        out.select("record").write.mode("overwrite").text(out_path)
+    out = cut_lineage(browse.export_records(reg))
+    path = out_path or table_path(spark, "registry_json", data_dir)
+    out.select("record").write.mode("overwrite").text(path)
     return out
 
 

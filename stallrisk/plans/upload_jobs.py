@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import table_path
 from ..sources import uploads
 from ..sources.tables import read_table
 
@@ -38,5 +40,13 @@ def malformed_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry rows parsed from the well-formed records of every CSV upload."""
-    return uploads.ingest_survey_files(_uploads(spark, data_dir))
+    """Registry rows parsed from the well-formed records of every CSV upload.
+
+    Files are loaded into a stored rows table (bad records into its quarantine)
+    at most once: a rerun skips files already loaded and returns the table.
+    """
+    loader = uploads.UploadLoader(spark, table_path(spark, "survey_uploads", data_dir))
+    loader.load(_uploads(spark, data_dir))
+    rows = spark.read.parquet(loader.rows_path)
+    return rows.select(F.col("file_id").cast("long"), *[c for c in uploads.INGESTED_COLUMNS
+                                                        if c != "file_id"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -85,3 +86,10 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_path(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder for table ``name`` derived from the input at ``source``:
+    reruns over the same input find (and replace or extend) the same table."""
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return work_path(spark, "tables", f"{name}-{key}")

@@ -24,6 +24,7 @@ from ..functions.ranking import running_total_by_bucket
 from ..functions.text import strip_ws
 
 LINE_BLOCK = 4096  # lines per bucket of the running quote parity
+INGESTED_COLUMNS = ["file_id", "line_no", "municipality_code", *recipe.UPLOAD_COLUMNS]
 
 
 def is_csv(name: Column) -> Column:

@@ -26,3 +26,21 @@ def test_job_matches_reference_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+def test_prediction_log_sink_never_repeats_a_request(spark, small_dir, tmp_path):
+    from stallrisk.operators.scoring import PredictionLogSink
+    from stallrisk.sources.tables import read_table
+
+    rows = jobs.append_prediction_log(spark, small_dir)
+    sink = PredictionLogSink(spark, str(tmp_path / "log"))
+    given = read_table(spark, small_dir, "prediction_log")
+    first = sink.append(rows, given)
+    second = sink.append(rows, given)
+    assert first == second == rows.select("request_id").distinct().count()
+
+
+def test_batch_job_writes_results_and_rejects(spark, small_dir):
+    out = jobs.score_requests_batch(spark, small_dir)
+    assert out.count() == out.select("request_id").distinct().count()
+    assert out.where("error IS NULL AND risk_level IS NULL").count() == 0
