@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from .. import recipe
 from ..functions.ranking import running_total_by_bucket
 from ..functions.text import strip_ws
+from ..session import cut_lineage
 
 LINE_BLOCK = 4096  # lines per bucket of the running quote parity
 INGESTED_COLUMNS = ["file_id", "line_no", "municipality_code", *recipe.UPLOAD_COLUMNS]
@@ -182,24 +183,26 @@ def require_columns(uploads: DataFrame, required=recipe.TRAINING_COLUMNS) -> Dat
             .where(F.size("missing") > 0))
 
 
-def _data_records(uploads: DataFrame) -> DataFrame:
-    recs = parsed_records(uploads)
+def _data_records(uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    recs = parsed_records(uploads) if records is None else records
     return recs.where((F.col("line_no") > 1) & (F.col("text") != ""))
 
 
-def malformed_upload_records(uploads: DataFrame) -> DataFrame:
-    """Records of CSV files whose field count differs from the header's."""
-    recs = _data_records(uploads)
+def malformed_upload_records(uploads: DataFrame, records: DataFrame | None = None
+                             ) -> DataFrame:
+    """Records of CSV files whose field count differs from the header's.
+    ``records`` may pass ``parsed_records(uploads)`` computed once elsewhere."""
+    recs = _data_records(uploads, records)
     return recs.where(F.col("n_fields") != F.col("header_fields")).select(
         "file_id", "line_no", "n_fields", F.col("header_fields").alias("expected"),
         F.col("text").alias("raw"))
 
 
-def ingest_survey_files(uploads: DataFrame) -> DataFrame:
+def ingest_survey_files(uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Registry rows (text as in the file, empty as null) from the CSV files'
-    well-formed records."""
+    well-formed records. ``records`` may pass ``parsed_records(uploads)``."""
     csv = uploads.where(is_csv(F.col("file_name")))
-    recs = _data_records(csv).where(F.col("n_fields") == F.col("header_fields"))
+    recs = _data_records(csv, records).where(F.col("n_fields") == F.col("header_fields"))
     files = csv.groupBy("file_id").agg(F.any_value("municipality_code").alias("municipality_code"))
     pos = _header_positions(csv)
     joined = recs.join(pos, "file_id", "left").join(files, "file_id")
@@ -238,8 +241,10 @@ class UploadLoader:
     def load(self, uploads: DataFrame) -> None:
         done = self.loaded_files()
         new = uploads if done is None else uploads.join(done, "file_id", "left_anti")
-        for df, path in ((ingest_survey_files(new), self.rows_path),
-                         (malformed_upload_records(new), self.quarantine_path)):
+        # Parsed once into the shared checkpoint folder; rows and quarantine read it.
+        records = cut_lineage(parsed_records(new))
+        for df, path in ((ingest_survey_files(new, records), self.rows_path),
+                         (malformed_upload_records(new, records), self.quarantine_path)):
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("file_id").parquet(path))
         new.select("file_id").distinct().write.mode("append").parquet(self.loaded_path)
