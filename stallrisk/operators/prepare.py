@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
+from ..functions.ranking import row_number_by_bucket
 from ..functions.text import lookup_or_null, map_values, norm_text, parse_decimal, parse_flag
 from ..session import cut_lineage
 
@@ -72,8 +73,17 @@ def product_lumping_map(kept: DataFrame, group_cols: Sequence[str] = ()) -> Data
     """Each normalised product value with its count, rank and lumped label."""
     g = list(group_cols)
     counts = kept.groupBy(*g, F.col("product").alias("value")).agg(F.count("*").alias("n"))
-    w = Window.partitionBy(*g).orderBy(F.desc("n"), F.asc("value"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    if g:
+        w = Window.partitionBy(*g).orderBy(F.desc("n"), F.asc("value"))
+        ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    else:
+        # The distinct values form a long tail, so the global rank is computed
+        # per bucket (count, value prefix), ordered like (n desc, value asc).
+        keyed = counts.withColumn(
+            "_b", F.struct((-F.col("n")).alias("n"), F.substring("value", 1, 2).alias("p")))
+        ranked = row_number_by_bucket(keyed, [], "_b", [F.desc("n"), F.asc("value")], "rank",
+                                      bounded_buckets=False).withColumn(
+            "rank", F.col("rank").cast("int")).drop("_b")
     return ranked.withColumn(
         "label", F.when(F.col("rank") <= recipe.PRODUCT_TOP_K, F.col("value"))
         .otherwise(F.lit(recipe.PRODUCT_OTHER)))
