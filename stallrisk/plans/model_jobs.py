@@ -177,7 +177,7 @@ def resample_in_fold_search(spark: SparkSession, data_dir: str) -> DataFrame:
         total = design.agg(F.sum("w")).first()[0]
         jobs = [(lambda c=c, p=p: (c, p, f, logistic.fit_design(design, c, p, total)))
                 for c, p in cands]
-        fits += logistic._fit_all(jobs)
+        fits += logistic.fit_all(jobs)
         design.unpersist()
     fit_table = spark.createDataFrame(
         fits, "c double, penalty string, fold int, coefficients array<double>")

@@ -8,7 +8,6 @@ so the model catalog built here is broadcast to the scoring jobs.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,7 +112,3 @@ def save_bundle(spark: SparkSession, path: str, bundle: dict, dictionary: DataFr
                        "value", F.col("code").cast("int"))
      .write.mode("overwrite").parquet(os.path.join(path, "category_codes")))
     return path
-
-
-def bundle_summary(bundle: dict) -> str:
-    return json.dumps({k: bundle[k] for k in ("model_id", "penalty", "c")}, default=str)

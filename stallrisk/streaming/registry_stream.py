@@ -20,7 +20,7 @@ def registry_stream_upsert(spark: SparkSession, source: str, store_path: str,
     at ``store_path`` and return the stored registry."""
     schema = spark.read.parquet(source).schema
     store = RegistryStore(spark, store_path)
-    reader = stream_reader(spark, source, schema)
+    reader = stream_reader(spark, schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 

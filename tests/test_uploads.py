@@ -12,7 +12,7 @@ from stallrisk.sources import uploads as U
 from stallrisk.sources.tables import read_table
 
 
-def _reference(rows):
+def _brute_force(rows):
     """Brute-force parse of each file: (dialect, header columns, records)."""
     files = defaultdict(list)
     meta = {}
@@ -52,14 +52,14 @@ def _reference(rows):
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
-def uploads_and_reference(request, spark):
+def uploads_and_brute_force(request, spark):
     data_dir = request.getfixturevalue(request.param)
     up = read_table(spark, data_dir, "survey_uploads")
-    return up, _reference(up.collect())
+    return up, _brute_force(up.collect())
 
 
-def test_detect_dialect(uploads_and_reference):
-    up, ref = uploads_and_reference
+def test_detect_dialect(uploads_and_expected):
+    up, ref = uploads_and_expected
     got = {r.file_id: r for r in U.detect_csv_dialect(up).collect()}
     assert set(got) == set(ref)
     for fid, want in ref.items():
@@ -68,8 +68,8 @@ def test_detect_dialect(uploads_and_reference):
             want["encoding"], want["has_bom"], want["separator"], want["header_fields"]), fid
 
 
-def test_ingest_and_quarantine(uploads_and_reference):
-    up, ref = uploads_and_reference
+def test_ingest_and_quarantine(uploads_and_expected):
+    up, ref = uploads_and_expected
     want_rows, want_bad = set(), set()
     for fid, f in ref.items():
         if not f["name"].endswith(".csv"):
@@ -95,8 +95,8 @@ def test_ingest_and_quarantine(uploads_and_reference):
     assert got_rows == want_rows
 
 
-def test_headers_and_required(uploads_and_reference):
-    up, ref = uploads_and_reference
+def test_headers_and_required(uploads_and_expected):
+    up, ref = uploads_and_expected
     heads = U.normalize_headers(up).collect()
     for h in heads:
         assert h.normalized == h.raw.strip().upper().replace(" ", "_")
@@ -108,8 +108,8 @@ def test_headers_and_required(uploads_and_reference):
         assert missing.get(fid, []) == want
 
 
-def test_file_listing(uploads_and_reference):
-    up, ref = uploads_and_reference
+def test_file_listing(uploads_and_expected):
+    up, ref = uploads_and_expected
     rows = U.list_survey_files(up).collect()
     assert sorted(r.position for r in rows) == list(range(1, len(ref) + 1))
     for r in rows:
