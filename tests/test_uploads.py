@@ -52,7 +52,7 @@ def _brute_force(rows):
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
-def uploads_and_brute_force(request, spark):
+def uploads_and_expected(request, spark):
     data_dir = request.getfixturevalue(request.param)
     up = read_table(spark, data_dir, "survey_uploads")
     return up, _brute_force(up.collect())
