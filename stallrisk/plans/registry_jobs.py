@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features, prepare, profile, registry
-from ..session import table_path
+from ..session import run_table_path
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = prepare.gender_rule_counts(reg).first()
     log.info("gender rule: %d of %d registry rows dropped, %d kept",
              counts["dropped"], counts["rows"], counts["kept"])
-    path = table_path(spark, "prepared_registry", data_dir)
+    path = run_table_path(spark, "prepared_registry")
     prepare.prepare_survey(reg).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

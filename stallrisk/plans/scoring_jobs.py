@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import metrics, scoring
-from ..session import cut_lineage, table_path
+from ..session import cut_lineage, run_table_path
 from ..sources.bundles import validate_model_bundles as _validate
 from ..sources.tables import read_table
 from . import registry_jobs
@@ -39,11 +39,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, typed scoring forms; invalid ones also go to a rejects table."""
     parsed = scoring.parse_requests(_requests(spark, data_dir))
-    path = table_path(spark, "parsed_requests", data_dir)
+    path = run_table_path(spark, "parsed_requests")
     parsed.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     out.where(F.col("error").isNotNull()).select("request_id", "error").write.mode(
-        "overwrite").parquet(table_path(spark, "request_rejects", data_dir))
+        "overwrite").parquet(run_table_path(spark, "request_rejects"))
     return out
 
 
@@ -76,8 +76,8 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presented result or error of every distinct request. Scored rows are written
     to a results table and failed requests, with their error, to a rejects table."""
     scored = cut_lineage(scored_requests(spark, data_dir).select(*scoring.SCORED_COLUMNS))
-    results = table_path(spark, "score_results", data_dir)
-    rejects = table_path(spark, "score_rejects", data_dir)
+    results = run_table_path(spark, "score_results")
+    rejects = run_table_path(spark, "score_rejects")
     scored.where(F.col("error").isNull()).write.mode("overwrite").parquet(results)
     scored.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(rejects)
     return spark.read.parquet(results).unionByName(spark.read.parquet(rejects))

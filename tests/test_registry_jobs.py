@@ -55,3 +55,13 @@ def test_features_and_one_hot_follow_the_dictionary(spark, odd_dir):
         assert len(r.indicator) == len(codes[r.feature])
         assert r.indicator.index(1) == codes[r.feature][getattr(p, r.feature)]
         assert sum(r.indicator) == 1
+
+
+def test_jobs_that_write_tables_can_be_called_twice(spark, small_dir):
+    from stallrisk.plans import scoring_jobs, upload_jobs
+
+    for job in (jobs.prepare_survey, scoring_jobs.score_requests_batch,
+                scoring_jobs.parse_requests, upload_jobs.ingest_survey_files):
+        first = job(spark, small_dir)
+        second = job(spark, small_dir)
+        assert first.count() == second.count() > 0
