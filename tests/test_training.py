@@ -45,10 +45,12 @@ def _dist(a, b):
     return math.sqrt(acc)
 
 
-def test_minority_knn_brute_force(spark, split_rows):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_minority_knn_brute_force(spark, request, which):
     from stallrisk.operators import sampling
 
-    train = split_rows.where("split = 'train'")
+    data_dir = request.getfixturevalue(which)
+    train = model_jobs.split_rows(spark, data_dir).where("split = 'train'")
     rows = train.select("record_id", "features", "label").collect()
     counts = defaultdict(int)
     for r in rows:
