@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +35,21 @@ def join_small(df: DataFrame, small: DataFrame, on: list[str] | Column, how: str
     """Join with a materialised table that is nearly always small. It is broadcast only
     if its counted rows are few; else Spark joins by shuffle and splits skewed keys."""
     return df.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of consecutive rows in which each group of a sorted ``key`` is complete."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(key).to_numpy(zero_copy_only=False)
+        new = int(np.searchsorted(values, values[-1])) if len(values) else 0
+        if held and len(values) and new == 0 and held[-1].column(key)[-1].as_py() != values[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        if new:
+            yield pa.Table.from_batches([*held, batch.slice(0, new)])
+            held = []
+        if len(values):
+            held.append(batch.slice(new))
+    if held:
+        yield pa.Table.from_batches(held)

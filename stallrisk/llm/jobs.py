@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallrisk.llm.context_tree import score_texts
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import VOCABULARY, pack_documents
 from stallrisk.llm.repetition import measure_repetition
@@ -45,3 +46,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a model of all documents but a held-out fifth."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(docs.withColumn("_held_out", held_out), "_held_out")

@@ -111,7 +111,7 @@ def mix_sources(docs: DataFrame, carry: list[str], text: str = "text", source: s
         .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
         .withColumn("thresholds", F.array().cast("array<struct<threshold:bigint,limit:double>>")))
     for turn in range(1 + FILLS):
-        limit = F.col("budget") if turn else F.lit(float("inf"))
+        limit = F.col("budget") / 4 if turn else F.lit(float("inf"))
         fits = (join_small(light, plan, ["source"])
                 .where((F.col("size") <= limit) & ~_chosen(F.col("thresholds")))
                 .select("source", "hash", "size"))

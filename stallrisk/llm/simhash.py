@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallrisk.llm.components import connected_components
-from stallrisk.llm.frames import join_small
+from stallrisk.llm.frames import join_small, whole_groups
 from stallrisk.llm.words import utf8_texts
 from stallrisk.session import cut_lineage
 
@@ -161,23 +161,11 @@ def near_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
                      .alias("cell")))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(rows: pa.Table) -> pa.RecordBatch:
+        for rows in whole_groups(batches, "cell"):
             prints, in_tree, asks, cell = (c.to_numpy() for c in rows.columns)
             a, b = link_shards(prints.view(np.uint64), cell, in_tree, asks, bits)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)),
-                                               pa.array(b.view(np.int64))], names=["a", "b"])
-
-        held = None
-        for batch in batches:  # sorted by cell; the last cell may go on in the next batch
-            rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
-            cell = rows.column("cell").to_numpy()
-            whole = int(np.searchsorted(cell, cell[-1]))
-            if whole:
-                yield links(rows.slice(0, whole))
-            held = rows.slice(whole)
-        if held is not None and held.num_rows:
-            yield links(held)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))],
+                                             names=["a", "b"])
 
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(linked, "a long, b long")
 
