@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallrisk.llm.context_tree import score_texts
+from stallrisk.llm.html_text import extract_text
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import VOCABULARY, pack_documents
 from stallrisk.llm.repetition import measure_repetition
+from stallrisk.llm.resharding import reshard
 from stallrisk.llm.simhash import near_duplicate_groups
+from stallrisk.llm.url_rules import judge_urls, page_links
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +56,23 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return score_texts(docs.withColumn("_held_out", held_out), "_held_out")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL rules let every page in, other addresses of the page considered."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, page_links(pages))
+
+
+def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document goes when the table's files become 16 shards of equal bytes."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", F.col("_metadata.file_name").alias("file"))
+    placed = reshard(docs, "file")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "old_shard", "moved")

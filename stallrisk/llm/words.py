@@ -45,6 +45,11 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((sums[end] - sums[start]) * back[start])
 
 
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of the bytes data[start:end] for each pair."""
+    return span_hashes(_BYTE_VALUE[data], start, end)
+
+
 class TextBlock:
     """The words and lines of some texts, with the index of the text each is from."""
 
@@ -68,7 +73,7 @@ class TextBlock:
         return np.searchsorted(self.bounds, position, side="right") - 1
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return span_hashes(_BYTE_VALUE[self.data], start, end)
+        return byte_hashes(self.data, start, end)
 
     def code_points(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         before = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
