@@ -16,12 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallrisk.llm.frames import whole_groups
+from stallrisk.llm.frames import stored, whole_groups
 from stallrisk.llm.words import TextBlock, blocks, utf8_texts
-from stallrisk.session import cut_lineage
 
 DEPTH = 5
 #: UTF-8 bytes of text that are scored together.
@@ -121,10 +120,10 @@ class _Level:
         return np.where(known, (lead * mine + deeper) / (lead + 1), mine)
 
 
-def _subtrees(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
+def _subtrees(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict]:
     """For keys that fill whole subtrees below contexts of two bytes: each bit's probability
-    from depth 2 down, whether training saw that context, and the sums that depth 1 needs."""
-    mixed, known, tops = [], [], {"node": [], "zeros": [], "ones": [], "below": []}
+    from depth 2 down, NaN if training never saw that context, and the sums that depth 1 needs."""
+    mixed, tops = [], {"node": [], "zeros": [], "ones": [], "below": []}
     for bit in range(8):
         one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
         zeros, ones = counts * ~one, counts * one
@@ -141,12 +140,11 @@ def _subtrees(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
         tops["zeros"].append(top.zeros)
         tops["ones"].append(top.ones)
         tops["below"].append(np.bincount(top.place, below, len(top.node)))
-        mixed.append(p)
-        known.append(seen)
-    return np.column_stack(mixed), np.column_stack(known), {k: np.concatenate(v) for k, v in tops.items()}
+        mixed.append(np.where(seen, p, np.nan))
+    return np.column_stack(mixed).astype("f4"), {k: np.concatenate(v) for k, v in tops.items()}
 
 
-def _finished(keys: np.ndarray, mixed: np.ndarray, known: np.ndarray, top: dict) -> np.ndarray:
+def _finished(keys: np.ndarray, mixed: np.ndarray, top: dict) -> np.ndarray:
     """The log10 probability of each key's last byte, once depths 1 and 0 are mixed in.
     ``top`` has depth 1 of the whole tree: at most 256 * 255 nodes."""
     score = np.zeros(len(keys))
@@ -161,7 +159,7 @@ def _finished(keys: np.ndarray, mixed: np.ndarray, known: np.ndarray, top: dict)
         weighted = np.logaddexp(log_block_probability(zeros, ones), below) - np.log(2)
         lead = np.exp(np.clip(log_block_probability(zeros, ones) - below, -700, 700))[at]
         mine = (np.where(one, ones[at], zeros[at]) + 0.5) / (zeros[at] + ones[at] + 1)
-        p = np.where(known[:, bit], (lead * mine + mixed[:, bit]) / (lead + 1), mine)
+        p = np.where(np.isnan(mixed[:, bit]), mine, (lead * mine + mixed[:, bit]) / (lead + 1))
         seen = zeros[at] + ones[at] > 0
         prefixes, place = np.unique(node & np.uint64((1 << bit) - 1), return_inverse=True)
         sums = [np.bincount(place, v, len(prefixes)) for v in (zeros, ones, weighted)]
@@ -174,44 +172,42 @@ def _finished(keys: np.ndarray, mixed: np.ndarray, known: np.ndarray, top: dict)
 
 
 def _byte_scores(counts: DataFrame) -> DataFrame:
-    """(key, value): the log10 probability of every byte after its context."""
-    context = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    """(key, value, blocks): the log10 probability of every byte after its context."""
+    sums = ("zeros", "ones", "below")
 
     def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "context"):
-            keys = rows.column("key").to_numpy().astype(np.uint64)
-            mixed, known, top = _subtrees(keys, rows.column("n").to_numpy())
-            kind = pa.array(np.arange(len(keys) + len(top["node"])) >= len(keys))
-            none = [None] * len(top["node"])
-            yield pa.RecordBatch.from_arrays([
-                kind, pa.array(np.concatenate([keys.astype(np.int64), top["node"]])),
-                pa.array([*map(np.ndarray.tobytes, mixed), *none], pa.binary()),
-                pa.array([*map(np.ndarray.tobytes, known), *none], pa.binary()),
-                *[pa.array(np.concatenate([np.zeros(len(keys)), top[k]])) for k in ("zeros", "ones", "below")],
-            ], names=["top", "key", "mixed", "known", "zeros", "ones", "below"])
-
-    tree = cut_lineage(
-        counts.withColumn("context", context).repartition("context").sortWithinPartitions("context")
-        .mapInArrow(grown, "top boolean, key long, mixed binary, known binary, "
-                           "zeros double, ones double, below double"))
+            keys = rows.column("key").to_numpy()
+            mixed, top = _subtrees(keys.astype(np.uint64), rows.column("n").to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), rows.column("blocks").combine_chunks(),
+                 pa.array([*map(np.ndarray.tobytes, mixed)], pa.binary()),
+                 *[pa.nulls(len(keys), pa.float64())] * 3], names=["key", "blocks", "mixed", *sums])
+            n = len(top["node"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(top["node"]), pa.nulls(n, pa.list_(pa.int32())), pa.nulls(n, pa.binary()),
+                 *[pa.array(top[k]) for k in sums]], names=["key", "blocks", "mixed", *sums])
+
+    context = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    tree = stored(counts.withColumn("context", context).repartition("context").sortWithinPartitions("context")
+                  .mapInArrow(grown, "key long, blocks array<int>, mixed binary, "
+                                     "zeros double, ones double, below double"), "context-tree")
     # At most 256 * 255 rows, whatever the corpus.
-    rows = (tree.where("top").groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")])
-            .toPandas())
-    top = {"node": rows["key"].to_numpy(), **{c: rows[c].to_numpy() for c in ("zeros", "ones", "below")}}
+    rows = tree.where("mixed IS NULL").groupBy("key").agg(*[F.sum(c).alias(c) for c in sums]).toPandas()
+    top = {"node": rows["key"].to_numpy(), **{c: rows[c].to_numpy() for c in sums}}
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, mixed, known = (batch.column(i) for i in range(3))
-            n = len(keys)
+            keys, mixed, places = batch.columns
             value = _finished(keys.to_numpy().astype(np.uint64),
-                              np.frombuffer(b"".join(mixed.to_pylist()), float).reshape(n, 8),
-                              np.frombuffer(b"".join(known.to_pylist()), bool).reshape(n, 8), top)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(value)], names=["key", "value"])
+                              np.frombuffer(b"".join(mixed.to_pylist()), "f4").reshape(-1, 8), top)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(value), places], names=["key", "value", "blocks"])
 
-    return tree.where("NOT top").select("key", "mixed", "known").mapInArrow(finished, "key long, value double")
+    return tree.where("mixed IS NOT NULL").select("key", "mixed", "blocks").mapInArrow(
+        finished, "key long, value double, blocks array<int>")
 
 
-def score_texts(docs: DataFrame, held_out: str, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str, text: str = "text", block: Column | None = None) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and code length
     per byte (``bits_per_byte``) of every document.
 
@@ -219,29 +215,37 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text") -> DataFrame
     log10 probability of the text by the context tree, ``base_score`` that of its words and
     end by their smoothed frequencies; ``n_known`` tokens occur in training. Null and empty
     texts are one end token. Repeated rows train, and are scored, as often as they come.
+
+    Documents with the same integer ``block`` are scored in one task, so a block should hold some
+    ten MB. Counting costs least if its rows are stored together; by default ids are hashed.
     """
-    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                       F.col(text).alias("text"))
-    totals = rows.agg(F.sum(F.octet_length("text")).alias("bytes"),
-                      F.count(F.when(~F.col("held_out"), 1)).alias("texts")).first()
-    n_blocks = (totals.bytes or 0) // BLOCK_BYTES + 1
+    totals = docs.agg(F.sum(F.octet_length(text)).alias("bytes"),
+                      F.count(F.when(~F.coalesce(held_out, F.lit(False)), 1)).alias("texts")).first()
     ends = totals.texts
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_blocks)))
-
-    def count(block: pa.Table) -> pa.Table:
-        texts = utf8_texts(block.column("text"))
-        trains = ~block.column("held_out").to_numpy()
-        keys, counts = _counted(texts, trains)
-        return pa.table({"block": np.full(len(keys), block.column("block")[0].as_py()),
-                         "key": keys.view(np.int64), "n": counts})
+    if block is None:
+        block = F.pmod(F.xxhash64("doc_id", F.octet_length(text)), F.lit((totals.bytes or 0) // BLOCK_BYTES + 1))
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       F.col(text).alias("text"), block.cast("int").alias("block"))
 
-    found = cut_lineage(rows.groupBy("block").applyInArrow(count, "block long, key long, n long"))
-    counts = cut_lineage(found.groupBy("key").agg(F.sum("n").alias("n")))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = pa.Table.from_batches([batch]).sort_by("block")
+            of, start = np.unique(batch.column("block").to_numpy(), return_index=True)
+            for name, begin, end in zip(of, start, [*start[1:], batch.num_rows], strict=True):
+                part = batch.slice(begin, end - begin)
+                keys, counts = _counted(utf8_texts(part.column("text")), ~part.column("held_out").to_numpy())
+                yield pa.RecordBatch.from_arrays([np.full(len(keys), name, np.int32), keys.view(np.int64), counts],
+                                                 names=["block", "key", "n"])
+
+    found = rows.select("block", "held_out", "text").mapInArrow(count, "block int, key long, n long")
+    counts = stored(found.groupBy("key").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")),
+                    "context-counts")
     words = counts.where("key < 0")
     known = words.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
     train_tokens, distinct = (known.n or 0) + ends, known.v + (ends > 0)
     unit = train_tokens + 0.5 * (distinct + 1)
-    values = _byte_scores(counts.where("key >= 0")).union(words.select("key", F.col("n").cast("double")))
+    values = _byte_scores(counts.where("key >= 0")).union(
+        words.select("key", F.col("n").cast("double"), "blocks"))
 
     def score(block: pa.Table, values: pa.Table) -> pa.Table:
         keys = values.column("key").to_numpy().view(np.uint64)
@@ -265,7 +269,7 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text") -> DataFrame
                          "train_tokens": np.full(block.num_rows, train_tokens),
                          **{c: found[c] for c in ("base_score", "score", "bits_per_byte")}})
 
-    wanted = found.select("block", "key").join(values, "key")
+    wanted = values.select(F.explode("blocks").alias("block"), "key", "value")
     return rows.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, "
                "n_known long, train_tokens long, base_score double, score double, bits_per_byte double")

@@ -17,6 +17,10 @@ from stallrisk.llm.simhash import near_duplicate_groups
 from stallrisk.llm.url_rules import judge_urls, page_links
 
 
+#: Neighbouring rows of a file whose texts are scored in one task.
+STORED_TOGETHER = 5000
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
@@ -53,9 +57,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under a model of all documents but a held-out fifth."""
-    docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    return score_texts(docs.withColumn("_held_out", held_out), "_held_out")
+    docs = _documents(spark, data_dir).select(
+        "doc_id", "text", held_out.alias("held_out"), F.col("_metadata.file_name").alias("file"),
+        F.floor(F.col("_metadata.row_index") / STORED_TOGETHER).alias("part"))
+    return score_texts(docs, "held_out", block=F.hash("file", "part"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
