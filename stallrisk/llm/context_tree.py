@@ -229,11 +229,10 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", block: Colum
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = pa.Table.from_batches([batch]).sort_by("block")
-            of, start = np.unique(batch.column("block").to_numpy(), return_index=True)
-            for name, begin, end in zip(of, start, [*start[1:], batch.num_rows], strict=True):
-                part = batch.slice(begin, end - begin)
-                keys, counts = _counted(utf8_texts(part.column("text")), ~part.column("held_out").to_numpy())
+            of = batch.column("block").to_numpy()
+            for name in np.unique(of):
+                part = batch.take(pa.array(np.flatnonzero(of == name)))
+                keys, counts = _counted(utf8_texts(part.column("text")), ~part.column("held_out").to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([np.full(len(keys), name, np.int32), keys.view(np.int64), counts],
                                                  names=["block", "key", "n"])
 

@@ -98,7 +98,7 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
 
 
-def blocks(texts: list[bytes], limit: int = 1 << 21) -> Iterator[list[bytes]]:
+def blocks(texts: list[bytes], limit: int = 1 << 20) -> Iterator[list[bytes]]:
     """Consecutive texts of together at most ``limit`` bytes, or one longer text."""
     block, size = [], 0
     for text in texts:
