@@ -103,7 +103,7 @@ def extract_text(pages: DataFrame, carry: list[str], html: str = "html") -> Data
     """The ``carry`` columns of every page and its main ``text``.
 
     The parser reads each page once, as a stream of tags and text. Null and empty pages
-    have an empty text. Every row stands by itself; ``carry`` must not name ``text``.
+    have an empty text; a tag cut off by the end of the page counts as text. Every row stands by itself; ``carry`` must not name ``text``.
     """
     schema = T.StructType([*[pages.schema[c] for c in carry], T.StructField("text", T.StringType())])
 

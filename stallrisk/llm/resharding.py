@@ -53,7 +53,7 @@ def solve_transfers(old: dict[str, int], heavy: list[tuple[str, int]], shards: i
     kept = {name: min(old[name], max(0.0, room[own[name]])) if name in own else 0.0 for name in sorted(old)}
     for name, size in kept.items():
         if size:
-            found.blocks.append((name, 0.0, size, own[name]))
+            found.blocks.append((name, 0.0, float(size), own[name]))
             room[own[name]] -= size
     free = [s for s in range(shards) if room[s] > 0] or [0]
     for name, done in kept.items():
@@ -61,7 +61,7 @@ def solve_transfers(old: dict[str, int], heavy: list[tuple[str, int]], shards: i
             step = old[name] - done
             if len(free) > 1:
                 step = min(step, room[free[0]])
-            found.blocks.append((name, done, done + step, free[0]))
+            found.blocks.append((name, float(done), float(done + step), free[0]))
             room[free[0]] -= step
             done += step
             if room[free[0]] <= 1e-6 and len(free) > 1:
