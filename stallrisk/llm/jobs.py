@@ -26,7 +26,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    """The tokenizer's rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,9 @@ from stallrisk.llm.words import utf8_texts
 
 LENGTH = 2048
 END_ID = 1
-VOCABULARY = "byte_bpe_50k.json"
-#: A space before a letter or digit always starts a new token, so texts can be cut there.
-_CUT = re.compile(r" (?=\w)")
-_CACHED_WORDS = 200_000
+VOCABULARY = "byte_bpe_50k.tiktoken"
+#: How byte-level BPE splits a text before merging.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -30,30 +30,12 @@ PIECES = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("token_ids", T.BinaryType())])
 
 
-class Encoder:
-    """Token ids of texts as little-endian 32-bit bytes; each distinct word is encoded once."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        first, *words = _CUT.split(text)
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = list({w for w in words if w not in self.known})
-        found = self.tokenizer.encode_batch([first, *[" " + w for w in new]], add_special_tokens=False)
-        ids = [np.array(e.ids, "<u4").tobytes() for e in found]
-        self.known.update(zip(new, ids[1:], strict=True))
-        return ids[0] + b"".join(map(self.known.__getitem__, words))
-
-
 @lru_cache(2)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
+def encoder(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, which has a base64 token and its id on each line."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class SumOfSquares:
@@ -144,20 +126,19 @@ def pack_documents(docs: DataFrame, carry: list[str], vocabulary: str, text: str
     Each input partition is packed by itself as it is read: no text moves, a lost task is
     redone alone, and only one sequence per partition has padding. Null or empty text is
     one end id. Repeated rows are packed as often as they come. ``carry`` must not name a
-    piece's column. ``vocabulary`` is a tokenizer file that every executor can read.
+    piece's column. ``vocabulary`` is a tokenizer's rank file that every executor can read.
     """
     schema = T.StructType([*[docs.schema[c] for c in carry], *PIECES])
-    end = np.array([END_ID], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(vocabulary).encode_ordinary
         first = TaskContext.get().partitionId() << 40
 
         def documents() -> Iterator[tuple[dict, bytes]]:
             for batch in batches:
                 for i, t in enumerate(utf8_texts(batch.column(len(carry)))):
                     key = [c[i] for c in batch.columns[:len(carry)]]
-                    yield key, encode(t.decode()) + end
+                    yield key, np.array([*encode(t.decode()), END_ID], "<u4").tobytes()
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             keys, starts, ids, totals, sequences, offsets = zip(*rows, strict=True)

@@ -131,11 +131,11 @@ def test_packed_ids_are_the_tokenizers(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
 
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path, ranks = (os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k" + end) for end in (".json", ".tiktoken"))
     texts = ["", None, "Hello  wide   world\n\n x", "it's 12 o'clock, don't\t go   été", " lead", prose(5000), "a  b \n c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     held = {}
-    for r in pack_documents(docs, ["doc_id"], path).orderBy("doc_id", "start").collect():
+    for r in pack_documents(docs, ["doc_id"], ranks).orderBy("doc_id", "start").collect():
         held.setdefault(r.doc_id, bytearray()).extend(r.token_ids)
     for i, t in enumerate(texts):
         ids = Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [1]
