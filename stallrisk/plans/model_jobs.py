@@ -79,12 +79,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_rows(spark, data_dir)
     train = split.where(F.col("split") == "train")
     resampled = resampled_rows(spark, data_dir, train)
-    names = F.create_map(*[F.lit(x) for kv in metrics.CLASS_NAMES.items() for x in kv])
+    names = F.broadcast(split.select("label", "risk_level").distinct())  # at most two classes
     return sampling.class_balance({
         "all": split,
         "train": train,
         "test": split.where(F.col("split") == "test"),
-        "train_resampled": resampled.withColumn("risk_level", F.element_at(names, F.col("label"))),
+        "train_resampled": resampled.select("label").join(names, "label"),
     })
 
 
@@ -95,11 +95,6 @@ def fit_logistic(spark: SparkSession, data_dir: str, c: float = 1.0, penalty: st
     return logistic.coefficient_table(spark, coefs)
 
 
-def _search(spark, data_dir):
-    folded = folded_rows(spark, data_dir)
-    return folded, logistic.grid_search(folded)
-
-
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted F1 and class counts of every (candidate, fold) fit."""
     folded = folded_rows(spark, data_dir)

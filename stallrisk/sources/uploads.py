@@ -91,39 +91,63 @@ def decoded_lines(uploads: DataFrame, dialect: DataFrame) -> DataFrame:
     return joined.select("file_id", "line_no", "separator", "header_fields", text.alias("text"))
 
 
+def _ends_quoted(text: Column, separator: Column) -> Column:
+    """Does a line that begins outside quotes end inside a quoted field? Only a quote at a
+    field's start opens one."""
+    found = None
+    for sep in recipe.SEPARATORS:
+        s = r"\t" if sep == "\t" else sep
+        whole = f'(?:(?:"[^"]*+(?:""[^"]*+)*+"[^{s}]*+|[^"{s}][^{s}]*+)?{s})*+'
+        open_end = text.rlike(f'^{whole}"[^"]*+(?:""[^"]*+)*+$')
+        found = F.when(separator == sep, open_end) if found is None else found.when(separator == sep, open_end)
+    return F.coalesce(found, F.lit(False))
+
+
 def _records(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records (file_id, line_no of the first line,
-    separator, header_fields, text)."""
-    quotes = (F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))) % 2
-    with_q = lines.withColumn("_q", quotes).withColumn(
-        "_block", F.floor(F.col("line_no") / LINE_BLOCK))
-    parity = running_total_by_bucket(with_q, ["file_id"], "_block", ["line_no"], F.col("_q"),
-                                     "_parity", bounded_buckets=False)
-    starts = parity.withColumn(
-        "_start", F.when((F.col("_parity") - F.col("_q")) % 2 == 0, F.col("line_no")))
-    owned = running_total_by_bucket(starts, ["file_id"], "_block", ["line_no"], F.col("_start"),
-                                    "record_line", how="max", bounded_buckets=False)
-    grouped = owned.groupBy("file_id", "record_line").agg(
-        F.any_value("separator").alias("separator"),
+    separator, header_fields, text).
+
+    A line keeps the state it begins in (outside or inside quotes), flips it, or fixes it
+    whatever it was. The flips since the last fixing line give the state at each line's end,
+    and a line that ends outside quotes ends its record.
+    """
+    outside = _ends_quoted(F.col("text"), F.col("separator"))
+    inside = _ends_quoted(F.concat(F.lit('"'), F.col("text")), F.col("separator"))
+    rows = lines.withColumn("_block", F.floor(F.col("line_no") / LINE_BLOCK)).withColumn(
+        "_out", outside).withColumn("_in", inside)
+
+    def running(df: DataFrame, value: Column, out: str, how: str = "sum") -> DataFrame:
+        return running_total_by_bucket(df, ["file_id"], "_block", ["line_no"], value, out, how=how,
+                                       bounded_buckets=False)
+
+    rows = running(rows, (F.col("_out") & ~F.col("_in")).cast("long"), "_flips")
+    fixed = F.when(F.col("_out") == F.col("_in"), F.struct("line_no", "_out", "_flips"))
+    rows = running(rows, fixed, "_fix", "max")
+    turned = (F.col("_flips") - F.coalesce("_fix._flips", F.lit(0))) % 2 == 1
+    rows = rows.withColumn("_ends", (F.coalesce("_fix._out", F.lit(False)) == turned).cast("long"))
+    rows = running(rows, F.col("_ends"), "_ended")
+    grouped = rows.groupBy("file_id", (F.col("_ended") - F.col("_ends")).alias("_record")).agg(
+        F.min("line_no").alias("line_no"), F.any_value("separator").alias("separator"),
         F.any_value("header_fields").alias("header_fields"),
         F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
     return grouped.select(
-        "file_id", F.col("record_line").cast("int").alias("line_no"), "separator",
-        "header_fields",
+        "file_id", F.col("line_no").cast("int").alias("line_no"), "separator", "header_fields",
         F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
 
 
 def _field_pattern(sep: str) -> str:
     s = r"\t" if sep == "\t" else sep
-    # Unrolled, possessive form: no backtracking and no recursion per character.
-    return '(?:^|' + s + ')("[^"]*+(?:""[^"]*+)*+"|[^' + s + ']*+)'
+    # Unrolled, possessive form: no backtracking and no recursion per character. A quoted
+    # part that is not followed by the separator is read as plain text.
+    return s + '("[^"]*+(?:""[^"]*+)*+"(?=' + s + '|$)|[^' + s + ']*+)'
 
 
 def split_fields(text: Column, separator: Column) -> Column:
     """Fields of a record, split outside double quotes and unquoted."""
     raw = None
     for sep in recipe.SEPARATORS:
-        part = F.regexp_extract_all(text, F.lit(_field_pattern(sep)), 1)
+        # With a separator in front, every field is one match and none is empty.
+        part = F.regexp_extract_all(F.concat(F.lit(sep), text), F.lit(_field_pattern(sep)), 1)
         raw = F.when(separator == sep, part) if raw is None else raw.when(separator == sep, part)
 
     def unquote(f):
