@@ -235,6 +235,7 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", block: Colum
                 keys, counts = _counted(utf8_texts(part.column("text")), ~part.column("held_out").to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([np.full(len(keys), name, np.int32), keys.view(np.int64), counts],
                                                  names=["block", "key", "n"])
+            pa.default_memory_pool().release_unused()
 
     found = rows.select("block", "held_out", "text").mapInArrow(count, "block int, key long, n long")
     counts = stored(found.groupBy("key").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")),
@@ -263,6 +264,7 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", block: Colum
             out["score"].append(logs)
             out["bits_per_byte"].append(-logs * np.log2(10) / np.bincount(of, minlength=len(part)))
         found = {c: np.concatenate(v) for c, v in out.items()}
+        pa.default_memory_pool().release_unused()  # the worker is kept for other tasks
         return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
                          "n_tokens": found["n_tokens"], "n_known": found["n_known"],
                          "train_tokens": np.full(block.num_rows, train_tokens),

@@ -18,7 +18,7 @@ from stallrisk.llm.url_rules import judge_urls, page_links
 
 
 #: Neighbouring rows of a file whose texts are scored in one task.
-STORED_TOGETHER = 5000
+STORED_TOGETHER = 2500
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
