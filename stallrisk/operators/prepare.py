@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
+from ..functions.joins import join_small
 from ..functions.ranking import row_number_by_bucket
 from ..functions.text import lookup_or_null, map_values, norm_text, parse_decimal, parse_flag
 from ..session import cut_lineage
@@ -108,16 +109,18 @@ def _lump_products(kept: DataFrame, g: list[str]) -> DataFrame:
             kept.groupBy("product").agg(F.count("*").alias("n"))
             .orderBy(F.desc("n"), F.asc("product")).limit(recipe.PRODUCT_TOP_K)
             .select("product", F.lit(True).alias("_top")))
-    return (kept.join(top, [*g, "product"], "left")
+    joined = join_small(kept, cut_lineage(top), [*g, "product"], "left") if g else kept.join(
+        top, ["product"], "left")
+    return (joined
             .withColumn("product", F.when(F.col("_top"), F.col("product"))
                         .otherwise(F.lit(recipe.PRODUCT_OTHER)))
             .drop("_top"))
 
 
 def _lump_nationalities(kept: DataFrame, g: list[str]) -> DataFrame:
-    # A join with the per-value counts, not a window: one nationality holds most rows.
-    counts = kept.groupBy(*g, "nationality").agg(F.count("*").alias("_n"))
-    return (kept.join(counts, [*g, "nationality"], "left")
+    # One nationality holds most rows, so the counts go to the rows, not the rows to a key.
+    counts = cut_lineage(kept.groupBy(*g, "nationality").agg(F.count("*").alias("_n")))
+    return (join_small(kept, counts, [*g, "nationality"], "left")
             .withColumn("nationality",
                         F.when(F.col("_n") >= recipe.NATIONALITY_MIN_COUNT, F.col("nationality"))
                         .otherwise(F.lit(recipe.NATIONALITY_OTHER)))
@@ -128,8 +131,8 @@ def _fill_median(df: DataFrame, g: list[str], src: str, out: str) -> DataFrame:
     """``out`` = ``src``, nulls replaced by the exact interpolated median of ``src``."""
     if not g:
         return df.withColumn(out, F.coalesce(F.col(src), df.select(F.median(src)).scalar()))
-    med = df.groupBy(*g).agg(F.median(src).alias("_median"))
-    return (df.join(med, g, "left")
+    med = cut_lineage(df.groupBy(*g).agg(F.median(src).alias("_median")))
+    return (join_small(df, med, g, "left")
             .withColumn(out, F.coalesce(F.col(src), F.col("_median"))).drop("_median"))
 
 
@@ -138,8 +141,8 @@ def _label_by_median(df: DataFrame, g: list[str]) -> DataFrame:
         med = df.select(F.median("score")).scalar()
         return df.withColumn("risk_level", F.when(F.col("score") > med, F.lit(recipe.HIGH))
                              .otherwise(F.lit(recipe.LOW)))
-    meds = df.groupBy(*g).agg(F.median("score").alias("_median"))
-    return (df.join(meds, g, "left")
+    meds = cut_lineage(df.groupBy(*g).agg(F.median("score").alias("_median")))
+    return (join_small(df, meds, g, "left")
             .withColumn("risk_level", F.when(F.col("score") > F.col("_median"),
                                              F.lit(recipe.HIGH)).otherwise(F.lit(recipe.LOW)))
             .drop("_median"))

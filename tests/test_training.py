@@ -42,7 +42,7 @@ def _dist(a, b):
     acc = 0.0
     for x, y in zip(a, b):
         acc += (x - y) * (x - y)
-    return math.sqrt(acc)
+    return round(math.sqrt(acc), 10)  # so that equal distances are ties
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -157,3 +157,40 @@ def test_fit_logistic_l1_reaches_minimum(spark, split_rows):
         z = w - c * X.T @ (p - y) / lip
         w = np.sign(z) * np.maximum(np.abs(z) - 1 / lip, 0)
     assert _objective(X, y, got, c, "l1") <= _objective(X, y, w, c, "l1") * (1 + 1e-6)
+
+
+def _people(spark, rows):
+    """Training rows (id, age, product code, label); all other features are 0."""
+    return spark.createDataFrame(
+        [(i, [0.0, float(age), 0.0, 0.0, float(code), *[0.0] * 6], label) for i, age, code, label in rows],
+        "record_id bigint, features array<double>, label int")
+
+
+def test_equal_distances_are_ordered_by_id(spark):
+    from stallrisk.operators import sampling
+
+    # 0.3 - 0.2 and 0.2 - 0.1 differ in their last bits only.
+    ages = {9: 0.1, 5: 0.2, 7: 0.3, 1: 40.0, 2: 41.0, 3: 42.0, 4: 80.0}
+    train = _people(spark, [(i, a, 0, 0) for i, a in ages.items()] + [(100 + i, 0, 0, 1) for i in range(9)])
+    for rows in (train, train.repartition(5)):
+        got = [r.neighbor_id for r in sampling.minority_knn(rows).where("record_id = 5").orderBy("rank").collect()]
+        assert got == [7, 9, 1, 2, 3]
+
+
+@pytest.mark.parametrize("search", ["minority_knn", "approx_minority_knn"])
+def test_neighbours_of_many_distinct_vectors(spark, search):
+    """More than 20,000 distinct vectors, one of them far from all others."""
+    from stallrisk.operators import sampling
+
+    n = 21_000
+    rows = [(i, (i * 7919 % n) / 100, i % 3, 0) for i in range(n)] + [(n, 5000, 40, 0)]
+    train = _people(spark, rows + [(n + 1 + i, 0, 0, 1) for i in range(n + 2)])
+    got = defaultdict(dict)
+    for r in getattr(sampling, search)(train).collect():
+        got[r.record_id][r.rank] = (r.distance, r.neighbor_id)
+    assert len(got) == n + 1 and all(set(ranks) == {1, 2, 3, 4, 5} for ranks in got.values())
+    at = np.array([(a, c) for _, a, c, _ in rows], float)
+    for i in [0, 1, 17, 4242, n - 1, n]:
+        d = np.round(np.hypot(*(at - at[i]).T), 10)
+        want = [(d[j], j) for j in np.lexsort((np.arange(len(d)), d)) if j != i][:5]
+        assert [got[i][r][1] for r in range(1, 6)] == [j for _, j in want]
