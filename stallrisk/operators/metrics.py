@@ -23,20 +23,25 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col("label").isNotNull())
 
 
-def accuracy(df: DataFrame, by=BY) -> DataFrame:
-    """n, correct and their ratio (null when n is 0)."""
-    return labelled(df).groupBy(*by).agg(
+def accuracy(df: DataFrame, by=BY, models: DataFrame | None = None) -> DataFrame:
+    """n, correct and their ratio (null when n is 0). ``models`` lists the models that get
+    a row even if they have no labelled record."""
+    counts = labelled(df).groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.count_if(F.col("prediction") == F.col("label")).alias("correct")).withColumn(
+        F.count_if(F.col("prediction") == F.col("label")).alias("correct"))
+    if models is not None:
+        counts = models.join(counts, by, "left").fillna(0, ["n", "correct"])
+    return counts.withColumn(
         "accuracy", F.when(F.col("n") > 0, F.col("correct") / F.col("n")))
 
 
-def confusion_matrix(df: DataFrame, by=BY) -> DataFrame:
-    """Counts for all four (label, prediction) cells, zeros included."""
+def confusion_matrix(df: DataFrame, by=BY, models: DataFrame | None = None) -> DataFrame:
+    """Counts for all four (label, prediction) cells, zeros included, of every model in
+    ``df`` or, if given, in ``models``."""
     counts = labelled(df).groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
     cells = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("prediction"))
                       for a in (0, 1) for b in (0, 1)])
-    grid = labelled(df).select(*by).distinct().select(*by, F.inline(cells))
+    grid = (labelled(df).select(*by).distinct() if models is None else models).select(*by, F.inline(cells))
     return (grid.join(counts, [*by, "label", "prediction"], "left")
             .select(*by, F.col("label").cast("int"), F.col("prediction").cast("int"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))

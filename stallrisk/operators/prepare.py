@@ -35,11 +35,11 @@ def gender_expr(raw="gender"):
     return lookup_or_null(norm_text(raw), recipe.GENDER_SYNONYMS)
 
 
-def normalized_answers(registry: DataFrame) -> DataFrame:
+def normalized_answers(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Normalised answers of every registry row, before the gender rule.
 
     ``gender`` is null for rows the gender rule drops; ``age_parsed`` is null
-    where the text is not a plain number.
+    where the text is not a plain number. ``carry`` columns pass through.
     """
     return registry.select(
         "record_id", "municipality_code",
@@ -47,12 +47,12 @@ def normalized_answers(registry: DataFrame) -> DataFrame:
         parse_decimal("age").alias("age_parsed"),
         map_values(norm_text("nationality"), recipe.NATIONALITY_SYNONYMS).alias("nationality"),
         map_values(norm_text("product"), recipe.PRODUCT_SYNONYMS).alias("product"),
-        *[parse_flag(c).alias(c) for c in recipe.FLAG_COLUMNS])
+        *[parse_flag(c).alias(c) for c in recipe.FLAG_COLUMNS], *carry)
 
 
-def kept_answers(registry: DataFrame) -> DataFrame:
+def kept_answers(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Normalised rows that pass the gender rule."""
-    return normalized_answers(registry).where(F.col("gender").isNotNull())
+    return normalized_answers(registry, carry).where(F.col("gender").isNotNull())
 
 
 def gender_rule_counts(registry: DataFrame) -> DataFrame:
@@ -154,19 +154,21 @@ PREPARE_INPUT = ["municipality_code", "gender", "age", "nationality", "product",
 
 
 def prepare_survey(registry: DataFrame, group_cols: Sequence[str] = (),
-                   keep_imputed_flag: bool = False, materialize: bool = True) -> DataFrame:
+                   keep_imputed_flag: bool = False, materialize: bool = True,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Clean the registry and label each kept record (``PREPARED_COLUMNS``).
 
     With ``group_cols`` every statistic (product top 5, nationality threshold,
     age median, score median) is computed within the group. ``keep_imputed_flag``
-    adds ``age_imputed`` (true where the age was missing or unparsable).
+    adds ``age_imputed`` (true where the age was missing or unparsable), and ``carry``
+    names registry columns to keep as they are.
 
     With ``materialize`` the normalised kept rows are written once to the
     shared checkpoint folder: the four statistics and the labelling then read
     that narrow table instead of each re-running the registry shuffle.
     """
     g = list(group_cols)
-    kept = kept_answers(registry)
+    kept = kept_answers(registry, carry)
     if materialize:
         kept = cut_lineage(kept)
     kept = _lump_products(kept, g)
@@ -180,4 +182,4 @@ def prepare_survey(registry: DataFrame, group_cols: Sequence[str] = (),
         "score", sum((F.col(c) for c in recipe.SCORED_FLAGS), F.lit(0)).cast("int"))
     labelled = _label_by_median(scored, g)
     extra = [F.col("age_parsed").isNull().alias("age_imputed")] if keep_imputed_flag else []
-    return labelled.select(*PREPARED_COLUMNS, *extra)
+    return labelled.select(*PREPARED_COLUMNS, *extra, *carry)

@@ -8,6 +8,8 @@ task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,14 @@ def product_mix_by_department(prepared: DataFrame, municipalities: DataFrame) ->
     return counts.select(F.col("department_code").cast("int"), "product", "n",
                          (F.col("n") / F.sum("n").over(w)).alias("share"),
                          F.row_number().over(rank).cast("int").alias("rank"))
+
+
+def follow_up_due(prepared: DataFrame, day: dt.date) -> DataFrame:
+    """Records whose next follow-up falls on or before ``day``: three months after their
+    last update (``loaded_at``, as a UTC date) at high risk, twelve at low risk."""
+    updated = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    months = F.when(F.col("risk_level") == recipe.HIGH, 3).otherwise(12)
+    due = prepared.select("record_id", "municipality_code", "risk_level", updated.alias("last_update"),
+                          F.add_months(updated, months).alias("due_on"))
+    return due.where(F.col("due_on") <= F.lit(day)).withColumn(
+        "days_overdue", F.date_diff(F.lit(day), "due_on"))

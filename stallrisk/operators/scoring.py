@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
-from ..functions.text import INTEGER_PATTERN, strip_ws
-from ..sources.bundles import active_model_id, model_catalog
+from ..functions.text import INTEGER_PATTERN, map_values, norm_text, parse_decimal, strip_ws
+from ..sources.bundles import active_model_id, load_model, model_catalog
+from .prepare import gender_expr
 
 FORM_TEXT = ["gender", "age", "nationality", "product", "product_detail"]
 REQUEST_FIELDS = [*FORM_TEXT, *recipe.FORM_CHECKBOXES]
@@ -180,6 +181,58 @@ def score_requests(requests: DataFrame, models: DataFrame, codes: DataFrame,
     return score_parsed(with_model)
 
 
+def score_with_model(requests: DataFrame, models: DataFrame, codes: DataFrame, model_id: int
+                     ) -> DataFrame:
+    """Every distinct request under one model, whichever it asks for: request_id, error,
+    features, risk_level, p_high, p_low. An incomplete model is refused."""
+    load_model(models, codes, model_id)
+    scored = score_requests(requests.withColumn("model_id", F.lit(model_id).cast("long")), models, codes)
+    features = F.when(F.col("error").isNull(), feature_vector(F.col("m")))
+    return scored.select("request_id", "error", features.alias("features"), "risk_level", "p_high", "p_low")
+
+
+def score_cleaned(requests: DataFrame, models: DataFrame, codes: DataFrame) -> DataFrame:
+    """Requests scored after their answers were cleaned like the training data, next to the
+    plain score's ``plain_risk_level``; ``changed`` tells whether the two differ."""
+    def known(field: str, synonyms: dict[str, str], other: str) -> Column:
+        value = map_values(norm_text(field), synonyms)
+        return F.when(F.map_contains_key(F.col(f"m.{field}_codes"), value), value).otherwise(other)
+
+    plain = score_requests(requests, models, codes)
+    gender = gender_expr("gender")
+    kept = [c for c in recipe.FORM_CHECKBOXES if c not in ("senior", "migrant")]
+    clean = plain.select(
+        "request_id", "model_id", "m", F.col("risk_level").alias("plain_risk_level"), "age", *kept,
+        F.coalesce("error", F.when(gender.isNull(), "gender")).alias("error"), gender.alias("gender"),
+        known("nationality", recipe.NATIONALITY_SYNONYMS, recipe.NATIONALITY_OTHER).alias("nationality"),
+        known("product", recipe.PRODUCT_SYNONYMS, recipe.PRODUCT_OTHER).alias("product"),
+        (F.col("age") > recipe.SENIOR_AGE).cast("int").alias("senior"))
+    clean = clean.withColumn("migrant", (F.col("nationality") == recipe.MIGRANT_NATIONALITY).cast("int"))
+    return score_parsed(clean).select(
+        "request_id", "model_id", "error", "risk_level", "p_high", "p_low", "plain_risk_level",
+        (F.col("risk_level") != F.col("plain_risk_level")).alias("changed"))
+
+
+def score_raw_records(records: DataFrame, models: DataFrame, codes: DataFrame,
+                      model_id: int | None = None) -> DataFrame:
+    """Registry records scored as they stand: flags are numbers and nothing is cleaned.
+
+    Unknown categories and flags that are no number count as 0, and a missing age as the
+    model's mean. No rows if the model, by default the active one, is not usable.
+    """
+    number = {c: parse_decimal(c) for c in recipe.FORM_CHECKBOXES if c != "migrant"}
+    rows = records.select(
+        "record_id", "gender", "nationality", "product", parse_decimal("age").alias("age"),
+        *[F.coalesce(n - n % 1, F.lit(0.0)).alias(c) for c, n in number.items()], F.lit(0).alias("migrant"))
+    chosen = active_model_id(models) if model_id is None else F.lit(model_id).cast("long")
+    m = F.col("m")
+    scored = (attach_models(rows, chosen, models, codes).where("m.usable")
+              .withColumn("age", F.coalesce("age", "m.age_mean")))
+    scored = scored.select("record_id", "model_id", "m", feature_vector(m).alias("features"))
+    return scored.select("record_id", "model_id", "features", *prediction_columns(m, F.col("features"))).select(
+        "record_id", "model_id", "features", "risk_level", "p_high", "p_low")
+
+
 def attach_recommendations(predicted: DataFrame, rules: DataFrame) -> DataFrame:
     """Follow-up actions of each request's risk level, in their listed order.
 

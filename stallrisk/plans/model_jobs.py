@@ -18,8 +18,7 @@ from . import registry_jobs
 
 def encoded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(prepared, dictionary, encoded rows with record_id, features, label, risk_level)."""
-    # Materialised once: the dictionary, the scaling and the encoding all read it.
-    prepared = cut_lineage(registry_jobs.prepared(spark, data_dir))
+    prepared = registry_jobs.prepared_registry_table(spark, data_dir).drop("through_batch")
     dictionary = feats.label_encode_dictionary(prepared)
     enc = feats.encode_prepared(prepared, dictionary, keep=["risk_level"])
     return prepared, dictionary, enc
@@ -105,8 +104,8 @@ def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = None) -> dict:
     """The whole training run: prepare, encode, split, oversample, tune, refit,
     evaluate on the hold-out and save the bundle. Returns the run's results."""
-    prepared, dictionary, _ = encoded(spark, data_dir)
-    split = split_rows(spark, data_dir)
+    prepared, dictionary, rows = encoded(spark, data_dir)
+    split = cut_lineage(sampling.stratified_split(rows))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     resampled = resampled_rows(spark, data_dir, train)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import features, prepare, profile, registry
-from ..session import run_table_path
+from ..operators import features, prepare, profile, registry, rollups
+from ..session import run_table_path, table_path
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -47,6 +51,43 @@ def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prepared_registry_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared registry as a stored table, written once per load.
+
+    Reports and model jobs can read it instead of cleaning the registry again. A newer
+    batch brings all rows up to date, since medians and frequent values may change. Each
+    state has its own folder, and a row in ``versions`` makes it visible when complete.
+    """
+    home = table_path(spark, "prepared_registry", data_dir)
+    rows = survey(spark, data_dir)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    try:
+        last = spark.read.parquet(f"{home}/versions").orderBy(
+            F.desc_nulls_last("through_batch"), F.desc("written_at")).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    if last is None or (newest is not None and newest > (last.through_batch or 0)):
+        path = f"{home}/state-{uuid.uuid4().hex[:12]}"
+        if newest is not None:  # a batch may arrive meanwhile
+            rows = rows.where(F.col("batch_id").isNull() | (F.col("batch_id") <= newest))
+        reg = registry.current_registry(rows, prepare.PREPARE_INPUT, False)
+        prepare.prepare_survey(reg).withColumn("through_batch", F.lit(newest).cast("long")).write.parquet(path)
+        spark.createDataFrame([(newest, path, dt.datetime.now(dt.timezone.utc))],
+                              "through_batch bigint, path string, written_at timestamp").coalesce(1).write.mode(
+            "append").parquet(f"{home}/versions")
+    else:
+        path = last.path
+    return spark.read.parquet(path)
+
+
+def follow_up_due(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Traders whose quarterly (high risk) or yearly (low risk) follow-up is due on ``day``."""
+    reg = current(spark, data_dir, [*prepare.PREPARE_INPUT, "loaded_at"])
+    return rollups.follow_up_due(prepare.prepare_survey(reg, carry=["loaded_at"]), day)
+
+
 def municipal_median_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry cleaned and labelled with every statistic taken per municipality."""
     reg = current(spark, data_dir, prepare.PREPARE_INPUT)
@@ -246,6 +287,16 @@ SELECT record_id, municipality_code, gender, age, senior, nationality, product,
 FROM prepared
 """
 
+FOLLOW_UP_DUE_SQL = f"""
+SELECT record_id, municipality_code, risk_level, last_update, due_on,
+  CAST(DATE '2026-01-01' - due_on AS INTEGER) AS days_overdue
+FROM (SELECT p.record_id, p.municipality_code, p.risk_level, CAST(c.loaded_at AS DATE) AS last_update,
+        CAST(CAST(c.loaded_at AS DATE) + CASE p.risk_level WHEN 'Alto' THEN INTERVAL 3 MONTH
+          ELSE INTERVAL 12 MONTH END AS DATE) AS due_on
+      FROM ({PREPARED_SURVEY_SQL}) p JOIN ({CURRENT_REGISTRY_SQL}) c USING (record_id))
+WHERE due_on <= DATE '2026-01-01'
+"""
+
 GENDER_FILTER_REPORT_SQL = f"""
 SELECT gender AS raw, {_norm('gender')} AS normalized,
   CASE {_norm('gender')} WHEN 'F' THEN 'FEMENINO' WHEN 'FEMENIN' THEN 'FEMENINO'

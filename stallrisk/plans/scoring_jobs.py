@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import recipe
 from ..operators import metrics, scoring
 from ..session import cut_lineage, run_table_path
+from ..sources.bundles import read_bundle
 from ..sources.bundles import validate_model_bundles as _validate
 from ..sources.tables import read_table
-from . import registry_jobs
+from . import model_jobs, registry_jobs
 
 
 def _models(spark, data_dir):
@@ -99,6 +101,25 @@ def late_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.late_request_report(_requests(spark, data_dir))
 
 
+def score_requests_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests scored after cleaning, and whether that changes their risk level."""
+    return scoring.score_cleaned(_requests(spark, data_dir), *_models(spark, data_dir))
+
+
+def score_raw_records(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """The current registry scored as it stands, with numeric flags and no cleaning."""
+    columns = ["gender", "age", "senior", "nationality", "product", *recipe.FLAG_COLUMNS]
+    return scoring.score_raw_records(registry_jobs.current(spark, data_dir, columns),
+                                     *_models(spark, data_dir), model_id)
+
+
+def train_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request scored with a model trained on the registry, saved and loaded again."""
+    run = model_jobs.train_and_save(spark, data_dir)
+    return scoring.score_with_model(_requests(spark, data_dir), *read_bundle(spark, run["path"]),
+                                    run["bundle"]["model_id"])
+
+
 # --- evaluation of a saved model on the prepared registry -------------------
 
 def default_model_ids(spark: SparkSession, data_dir: str) -> list[int]:
@@ -116,51 +137,65 @@ def usable_model_ids(spark: SparkSession, data_dir: str) -> list[int]:
     return sorted(r[0] for r in rows)
 
 
-def score_registry(spark: SparkSession, data_dir: str, model_ids=None) -> DataFrame:
-    """Model prediction next to the rule-based label for every prepared record."""
-    ids = default_model_ids(spark, data_dir) if model_ids is None else list(model_ids)
-    return scoring.score_registry(registry_jobs.prepared(spark, data_dir),
-                                  *_models(spark, data_dir), ids)
+def score_registry(spark: SparkSession, data_dir: str, model_ids=None, bundle: str | None = None
+                   ) -> DataFrame:
+    """Model prediction next to the rule-based label for every prepared record.
+
+    ``bundle`` is the folder of a newly trained model to use instead of the saved ones.
+    """
+    models, codes = read_bundle(spark, bundle) if bundle else _models(spark, data_dir)
+    if model_ids is None:
+        model_ids = ([r.model_id for r in models.select("model_id").collect()] if bundle
+                     else default_model_ids(spark, data_dir))
+    return scoring.score_registry(registry_jobs.prepared(spark, data_dir), models, codes, list(model_ids))
+
+
+def _asked(spark: SparkSession, data_dir: str, model_id: int | None) -> tuple[list[int], DataFrame]:
+    """The model to evaluate, by default the active one, as a list and as a table."""
+    ids = default_model_ids(spark, data_dir) if model_id is None else [model_id]
+    return ids, spark.createDataFrame([(i,) for i in ids], "model_id bigint")
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the active model against the rule labels."""
-    return metrics.accuracy(score_registry(spark, data_dir))
+def accuracy(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Accuracy of one model against the rule labels."""
+    ids, models = _asked(spark, data_dir, model_id)
+    return metrics.accuracy(score_registry(spark, data_dir, ids), models=models)
 
 
-def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Support-weighted precision, recall and F1 of the active model."""
-    return metrics.weighted_metrics(score_registry(spark, data_dir))
+def weighted_metrics(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Support-weighted precision, recall and F1 of one model."""
+    return metrics.weighted_metrics(score_registry(spark, data_dir, _asked(spark, data_dir, model_id)[0]))
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-class and averaged metrics of the active model."""
-    return metrics.classification_report(score_registry(spark, data_dir))
+def classification_report(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Per-class and averaged metrics of one model."""
+    return metrics.classification_report(score_registry(spark, data_dir, _asked(spark, data_dir, model_id)[0]))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts of the active model, zero cells included."""
-    return metrics.confusion_matrix(score_registry(spark, data_dir))
+def confusion_matrix(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Confusion counts of one model, zero cells included."""
+    ids, models = _asked(spark, data_dir, model_id)
+    return metrics.confusion_matrix(score_registry(spark, data_dir, ids), models=models)
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC of the active model's class-1 probability."""
-    return metrics.roc_auc(score_registry(spark, data_dir))
+def roc_auc(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """ROC AUC of one model's class-1 probability."""
+    return metrics.roc_auc(score_registry(spark, data_dir, _asked(spark, data_dir, model_id)[0]))
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC curve points of the active model."""
-    return metrics.roc_curve(score_registry(spark, data_dir))
+def roc_curve(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """ROC curve points of one model."""
+    return metrics.roc_curve(score_registry(spark, data_dir, _asked(spark, data_dir, model_id)[0]))
 
 
-def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density histogram of the active model's class-1 probability per true class."""
-    return metrics.probability_histogram(score_registry(spark, data_dir))
+def probability_histogram(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Density histogram of one model's class-1 probability per true class."""
+    return metrics.probability_histogram(score_registry(spark, data_dir, _asked(spark, data_dir, model_id)[0]))
 
 
-def probability_kde(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kernel density of the active model's class-1 probability per true class."""
-    return metrics.probability_kde(score_registry(spark, data_dir))
+def probability_kde(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
+    """Kernel density of one model's class-1 probability per true class."""
+    return metrics.probability_kde(score_registry(spark, data_dir, _asked(spark, data_dir, model_id)[0]))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ def load_model(models: DataFrame, codes: DataFrame, model_id: int) -> dict:
     return row.asDict(recursive=True)
 
 
+def read_bundle(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The model and dictionary tables that ``save_bundle`` wrote under ``path``."""
+    return tuple(spark.read.parquet(os.path.join(path, t)) for t in ("risk_models", "category_codes"))
+
+
 def save_bundle(spark: SparkSession, path: str, bundle: dict, dictionary: DataFrame) -> str:
     """Write a bundle as ``risk_models`` and ``category_codes`` tables under ``path``.
 

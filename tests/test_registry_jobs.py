@@ -7,6 +7,7 @@ from .helpers import assert_same, duck
 CASES = [
     ("upsert_registry", jobs.CURRENT_REGISTRY_SQL),
     ("prepare_survey", jobs.PREPARED_SURVEY_SQL),
+    ("follow_up_due", jobs.FOLLOW_UP_DUE_SQL),
     ("municipal_median_levels", jobs.MUNICIPAL_MEDIAN_LEVELS_SQL),
     ("gender_filter_report", jobs.GENDER_FILTER_REPORT_SQL),
     ("product_lumping_map", jobs.PRODUCT_LUMPING_MAP_SQL),
@@ -65,3 +66,21 @@ def test_jobs_that_write_tables_can_be_called_twice(spark, small_dir):
         first = job(spark, small_dir)
         second = job(spark, small_dir)
         assert first.count() == second.count() > 0
+
+
+def test_prepared_registry_table_is_written_once_per_load(spark, small_dir, tmp_path):
+    def load(up_to):
+        rows = spark.read.parquet(f"{small_dir}/street_survey.parquet").where(f"batch_id <= {up_to}")
+        rows.write.mode("overwrite").parquet(f"{tmp_path}/street_survey.parquet")
+
+    last = spark.read.parquet(f"{small_dir}/street_survey.parquet").agg({"batch_id": "max"}).first()[0]
+    load(last - 1)
+    first = jobs.prepared_registry_table(spark, str(tmp_path))
+    again = jobs.prepared_registry_table(spark, str(tmp_path))
+    assert first.inputFiles() == again.inputFiles()
+    assert {r[0] for r in first.select("through_batch").distinct().collect()} == {
+        spark.read.parquet(f"{tmp_path}/street_survey.parquet").agg({"batch_id": "max"}).first()[0]}
+    load(last)
+    spark.catalog.clearCache()
+    newer = jobs.prepared_registry_table(spark, str(tmp_path)).drop("through_batch")
+    assert sorted(map(tuple, newer.collect())) == sorted(map(tuple, jobs.prepared(spark, small_dir).collect()))
