@@ -1,4 +1,4 @@
-"""Carrying whole rows through operators, and joins with small tables."""
+"""Carrying whole rows and whole groups through operators."""
 
 from __future__ import annotations
 
@@ -6,13 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallrisk.session import work_path
 
-#: A table of at most this many rows may be broadcast.
-BROADCAST_ROWS = 100_000
 _REST = "_rest_of_row"
 
 
@@ -32,13 +30,6 @@ def unboxed(df: DataFrame, columns: list[str]) -> DataFrame:
 REST = _REST
 
 
-def join_small(df: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "inner"
-               ) -> DataFrame:
-    """Join with a materialised table that is nearly always small. It is broadcast only
-    if its counted rows are few; else Spark joins by shuffle and splits skewed keys."""
-    return df.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
-
-
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of consecutive rows in which each group of a sorted ``key`` is complete."""
     held: list[pa.RecordBatch] = []
