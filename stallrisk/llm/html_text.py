@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,6 +25,9 @@ _BLOCKS = frozenset("""address article aside blockquote body caption center dd d
     td tfoot th thead tr ul""".split())
 _REGIONS = frozenset("article main section div td body".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What each element ends without an end tag, and the elements beyond which it does not reach.
+_ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+         "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",))}
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 #: Width of the Gaussian, in lines.
 SIGMA = 1.0
@@ -46,10 +49,22 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def end_open(self, names: Collection[str], within: Collection[str]) -> None:
+        """End the innermost open element of these names, if none of ``within`` is inside it."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in names:
+                del self.open[i:]
+                return
+            if self.open[i][0] in within:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, dropped, region = self.open[-1] if self.open else ("", False, 0)
         if tag in _BLOCKS:
             self.end_line()
+            self.end_open(("p",), _BLOCKS)
+            if tag in _ENDS:
+                self.end_open(*_ENDS[tag])
+        _, dropped, region = self.open[-1] if self.open else ("", False, 0)
         self.tags += not dropped
         if tag in _VOID:
             if tag == "br":
@@ -103,7 +118,8 @@ def extract_text(pages: DataFrame, carry: list[str], html: str = "html") -> Data
     """The ``carry`` columns of every page and its main ``text``.
 
     The parser reads each page once, as a stream of tags and text. Null and empty pages
-    have an empty text; a tag cut off by the end of the page counts as text. Every row stands by itself; ``carry`` must not name ``text``.
+    have an empty text; a tag cut off by the end of the page counts as text. Every row
+    stands by itself; ``carry`` must not name ``text``.
     """
     schema = T.StructType([*[pages.schema[c] for c in carry], T.StructField("text", T.StringType())])
 

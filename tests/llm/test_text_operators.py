@@ -120,3 +120,9 @@ def test_region_without_article_is_chosen_by_text_ratio():
     prose = "".join(f"<p>{'many words in a plain sentence ' * 6}{i}</p>" for i in range(6))
     found = main_text(f"<body><div>{links}</div><div>{prose}</div></body>")
     assert found.count("\n") == 5 and "go 3" not in found
+
+
+def test_unclosed_paragraphs_and_items_end_where_the_next_begins():
+    page = ("<body><article><p class='ad'>Made-up advert.<p>The first paragraph of this text."
+            "<ul><li class='promo'>Made-up offer.<li>An item that belongs to the text.</ul></article>")
+    assert main_text(page) == "The first paragraph of this text.\nAn item that belongs to the text."
