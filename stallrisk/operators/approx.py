@@ -3,9 +3,6 @@ frequent products."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,35 +38,17 @@ def approx_age_quantiles(prepared: DataFrame, accuracy: int = 1000) -> DataFrame
         F.col("_q")[2].alias("q75"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition mergeable frequent-items summary (Misra-Gries)."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["value"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"value": summary.index.astype(str), "count": summary.values})
-    return summarise
-
-
-def approx_top_products(registry: DataFrame, share: float = 0.01, counters: int = 2000
+def approx_top_products(registry: DataFrame, share: float = 0.01, tracked: int = 10_000
                         ) -> DataFrame:
-    """Products sold by at least ``share`` of the registry rows, with counts that are
-    low by at most N / (counters + 1).
+    """Products sold by at least ``share`` of the registry rows, with approximate counts.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` entries; summing
-    the summaries gives a mergeable sketch, so the long tail is never counted
-    exactly. A value is reported when its estimate reaches ``share`` minus half
-    the allowed error margin: no value at ``share`` is missed and none below
-    ``share / 2`` is reported.
+    One mergeable sketch of ``tracked`` frequent items, so the long tail is never counted
+    exactly; its error is at most 3.5 / ``tracked`` of all rows. Values whose estimate
+    reaches three quarters of ``share`` are reported: none at ``share`` is missed, and none
+    below half of it is reported. At most 2 / ``share`` values can reach that.
     """
     value = map_values(norm_text("product"), recipe.PRODUCT_SYNONYMS).alias("value")
-    values = registry.select(value)
-    summaries = values.mapInPandas(_misra_gries(counters), "value string, count long")
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("estimate"))
-    total = registry.select(F.count("*")).scalar()
-    return merged.where(F.col("estimate") >= total * (share * 0.75)).select(
-        "value", F.col("estimate").cast("long"))
+    top = registry.select(value).agg(F.count("*").alias("n"), F.expr(
+        f"approx_top_k(value, {int(2 / share)}, {tracked})").alias("top"))
+    return (top.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * (share * 0.75))
+            .select(F.col("item").alias("value"), F.col("count").alias("estimate")))

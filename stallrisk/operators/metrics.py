@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
-from ..functions.ranking import running_total_by_bucket
+from ..functions.ranking import row_number_by_bucket, running_total_by_bucket
 
 CLASS_NAMES = {0: recipe.HIGH, 1: recipe.LOW}
 BY = ["model_id"]
@@ -127,32 +127,34 @@ def roc_auc(df: DataFrame, by=BY, buckets: int = 1 << 16) -> DataFrame:
         F.col("_w") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
 
 
-def roc_curve(df: DataFrame, by=BY) -> DataFrame:
+def roc_curve(df: DataFrame, by=BY, buckets: int = 1 << 16) -> DataFrame:
     """ROC points per distinct score (descending) after a +infinity start point;
-    inner points whose count steps in and out are equal are dropped."""
-    sc = _score_counts(df, by)
-    order = Window.partitionBy(*by).orderBy(F.desc("p1"))
-    cum = sc.select(*by, F.col("p1").alias("threshold"),
-                    F.sum("neg").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("fp"),
-                    F.sum("pos").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("tp"))
-    start = sc.select(*by).distinct().select(*by, F.lit(float("inf")).alias("threshold"),
-                                              F.lit(0).cast("long").alias("fp"),
-                                              F.lit(0).cast("long").alias("tp"))
-    pts = start.unionByName(cum)
-    w = Window.partitionBy(*by).orderBy(F.desc("threshold"))
-    steps = pts.select(
-        "*",
-        (F.col("fp") - F.lag("fp").over(w)).alias("_dfp_in"),
-        (F.col("tp") - F.lag("tp").over(w)).alias("_dtp_in"),
-        (F.lead("fp").over(w) - F.col("fp")).alias("_dfp_out"),
-        (F.lead("tp").over(w) - F.col("tp")).alias("_dtp_out"))
-    inner = F.col("_dfp_in").isNotNull() & F.col("_dfp_out").isNotNull()
-    redundant = inner & (F.col("_dfp_in") == F.col("_dfp_out")) & (
-        F.col("_dtp_in") == F.col("_dtp_out"))
-    kept = steps.where(~redundant)
+    inner points whose count steps in and out are equal are dropped.
+
+    Scores are bucketed, as in ``roc_auc``. One row per bucket carries what the bucket needs
+    to know of the others: the counts above it and the step at the next lower score.
+    """
+    step = F.struct("neg", "pos")
+    sc = _score_counts(df, by).withColumn("_bucket", -F.floor(F.col("p1") * buckets))
+    below = Window.partitionBy(*by).orderBy("_bucket")
+    above = below.rowsBetween(Window.unboundedPreceding, -1)
+    edges = sc.groupBy(*by, "_bucket").agg(
+        F.sum("neg").alias("_neg"), F.sum("pos").alias("_pos"), F.max_by(step, "p1").alias("_top")).select(
+        *by, "_bucket", F.coalesce(F.sum("_neg").over(above), F.lit(0)).alias("_fp"),
+        F.coalesce(F.sum("_pos").over(above), F.lit(0)).alias("_tp"), F.lead("_top").over(below).alias("_next_top"))
+    order = Window.partitionBy(*by, "_bucket").orderBy(F.desc("p1"))
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    points = sc.join(F.broadcast(edges), [*by, "_bucket"]).select(
+        *by, "_bucket", F.col("p1").alias("threshold"), (F.col("_fp") + F.sum("neg").over(upto)).alias("fp"),
+        (F.col("_tp") + F.sum("pos").over(upto)).alias("tp"),
+        F.coalesce(F.lead(step).over(order), "_next_top").eqNullSafe(step).alias("_redundant"))
     totals = sc.groupBy(*by).agg(F.sum("neg").alias("_n_neg"), F.sum("pos").alias("_n_pos"))
-    return kept.join(totals, by).select(
-        *by, F.row_number().over(w).cast("int").alias("position"), "threshold",
+    start = totals.select(*by, F.lit(-buckets - 1).cast("long").alias("_bucket"),
+                          F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("fp"),
+                          F.lit(0).cast("long").alias("tp"))
+    kept = start.unionByName(points.where(~F.col("_redundant")).drop("_redundant"))
+    return row_number_by_bucket(kept, by, "_bucket", [F.desc("threshold")], "position").join(totals, by).select(
+        *by, F.col("position").cast("int").alias("position"), "threshold",
         F.when(F.col("_n_neg") > 0, F.col("fp") / F.col("_n_neg")).alias("fpr"),
         F.when(F.col("_n_pos") > 0, F.col("tp") / F.col("_n_pos")).alias("tpr"))
 

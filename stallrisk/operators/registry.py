@@ -57,6 +57,15 @@ def registry_as_of(survey: DataFrame, as_of) -> DataFrame:
     return current_registry(loaded).select(*recipe.SURVEY_COLUMNS)
 
 
+def _unmerged(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``batch`` that are newer than their record's stored version."""
+    stored_batch = current.select("record_id", F.col("batch_id").alias("_stored_batch"))
+    return (batch.select(*recipe.SURVEY_COLUMNS)
+            .join(stored_batch, "record_id", "left")
+            .where(F.col("_stored_batch").isNull() | (F.col("batch_id") > F.col("_stored_batch")))
+            .drop("_stored_batch"))
+
+
 def merge_registry(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge new load-batch rows into a stored registry (``REGISTRY_COLUMNS``).
 
@@ -64,13 +73,7 @@ def merge_registry(current: DataFrame, batch: DataFrame) -> DataFrame:
     record's stored batch_id was already merged: it is ignored. That makes the
     merge idempotent, also after a crash between writing and recording progress.
     """
-    stored_batch = current.select("record_id", F.col("batch_id").alias("_stored_batch"))
-    fresh = (batch.select(*recipe.SURVEY_COLUMNS)
-             .join(stored_batch, "record_id", "left")
-             .where(F.col("_stored_batch").isNull()
-                    | (F.col("batch_id") > F.col("_stored_batch")))
-             .drop("_stored_batch"))
-    update = current_registry(fresh)
+    update = current_registry(_unmerged(current, batch))
     merged = current.alias("c").join(update.alias("u"), "record_id", "full_outer")
     has_update = F.col("u.batch_id").isNotNull()
     cols = [F.when(has_update, F.col("u." + c)).otherwise(F.col("c." + c)).alias(c)
@@ -130,6 +133,20 @@ class RegistryStore:
             "committed_at", F.current_timestamp()).write.mode("append").parquet(self._log)
         return nxt
 
+    def catch_up(self, survey: DataFrame) -> DataFrame:
+        """Merge what ``survey`` holds beyond the stored registry and return the registry.
+
+        Only the last stored batch, which may have been incomplete, and later ones are read.
+        Without news nothing is written.
+        """
+        stored = self.read(survey.schema)
+        last = stored.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            survey = survey.where(F.col("batch_id") >= last)
+        if last is None or not _unmerged(stored, survey).isEmpty():
+            self.merge(survey)
+        return self.read()
+
 
 def distinct_versions(survey: DataFrame) -> DataFrame:
     """One row per (record_id, batch_id): exact copies inside a batch collapse."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import recipe
 from ..functions.text import INTEGER_PATTERN, map_values, norm_text, parse_decimal, strip_ws
 from ..sources.bundles import active_model_id, load_model, model_catalog
+from ..sources.sinks import read_or_none
 from .prepare import gender_expr
 
 FORM_TEXT = ["gender", "age", "nationality", "product", "product_detail"]
@@ -294,12 +295,7 @@ class PredictionLogSink:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return read_or_none(self.spark, self.path)
 
     def append(self, rows: DataFrame, previous: DataFrame | None = None) -> int:
         known = [df.select("request_id") for df in (self.read(), previous) if df is not None]

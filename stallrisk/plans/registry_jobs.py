@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features, prepare, profile, registry, rollups
-from ..session import run_table_path, table_path
+from ..session import table_path
+from ..sources.sinks import publish
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,8 +34,10 @@ def prepared(spark: SparkSession, data_dir: str, keep_imputed_flag: bool = False
 
 
 def upsert_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current registry: one row per record, from its latest load batch."""
-    return current(spark, data_dir, with_history=True)
+    """The stored registry after merging new load batches: one row per record, from its
+    latest batch."""
+    store = registry.RegistryStore(spark, table_path(spark, "registry", data_dir))
+    return store.catch_up(survey(spark, data_dir))
 
 
 def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +49,7 @@ def prepare_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = prepare.gender_rule_counts(reg).first()
     log.info("gender rule: %d of %d registry rows dropped, %d kept",
              counts["dropped"], counts["rows"], counts["kept"])
-    path = run_table_path(spark, "prepared_registry")
-    prepare.prepare_survey(reg).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(prepare.prepare_survey(reg), table_path(spark, "prepared_survey", data_dir))
 
 
 def prepared_registry_table(spark: SparkSession, data_dir: str) -> DataFrame:

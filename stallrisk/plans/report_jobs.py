@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, browse, predlog, rollups
-from ..session import cut_lineage, run_table_path, table_path
+from ..session import cut_lineage, table_path
+from ..sources.sinks import publish
 from ..sources.tables import read_table
 from . import registry_jobs
 from .registry_jobs import CURRENT_REGISTRY_SQL, PREPARED_CTE
@@ -39,13 +40,10 @@ def _log(spark, data_dir):
     return read_table(spark, data_dir, "prediction_log")
 
 
-def prediction_log_normalize(spark: SparkSession, data_dir: str,
-                             out_path: str | None = None) -> DataFrame:
-    """The prediction log in one vocabulary, repeated rows collapsed, written as a
-    table (at ``out_path``, or a stable folder under the shared root)."""
-    path = out_path or run_table_path(spark, "prediction_log_normalized")
-    predlog.prediction_log_normalize(_log(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def prediction_log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log in one vocabulary, repeated rows collapsed, as a stored table."""
+    return publish(predlog.prediction_log_normalize(_log(spark, data_dir)),
+                   table_path(spark, "prediction_log_normalized", data_dir))
 
 
 def prediction_log_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from .. import recipe
 from ..operators import metrics, scoring
-from ..session import cut_lineage, run_table_path
+from ..session import cut_lineage, table_path
+from ..sources.sinks import publish
 from ..sources.bundles import read_bundle
 from ..sources.bundles import validate_model_bundles as _validate
 from ..sources.tables import read_table
@@ -41,11 +42,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, typed scoring forms; invalid ones also go to a rejects table."""
     parsed = scoring.parse_requests(_requests(spark, data_dir))
-    path = run_table_path(spark, "parsed_requests")
-    parsed.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
-    out.where(F.col("error").isNotNull()).select("request_id", "error").write.mode(
-        "overwrite").parquet(run_table_path(spark, "request_rejects"))
+    out = publish(parsed, table_path(spark, "parsed_requests", data_dir))
+    publish(out.where(F.col("error").isNotNull()).select("request_id", "error"),
+            table_path(spark, "request_rejects", data_dir))
     return out
 
 
@@ -78,17 +77,18 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presented result or error of every distinct request. Scored rows are written
     to a results table and failed requests, with their error, to a rejects table."""
     scored = cut_lineage(scored_requests(spark, data_dir).select(*scoring.SCORED_COLUMNS))
-    results = run_table_path(spark, "score_results")
-    rejects = run_table_path(spark, "score_rejects")
-    scored.where(F.col("error").isNull()).write.mode("overwrite").parquet(results)
-    scored.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(rejects)
-    return spark.read.parquet(results).unionByName(spark.read.parquet(rejects))
+    results = publish(scored.where(F.col("error").isNull()), table_path(spark, "score_results", data_dir))
+    rejects = publish(scored.where(F.col("error").isNotNull()), table_path(spark, "score_rejects", data_dir))
+    return results.unionByName(rejects)
 
 
 def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction log rows for scored requests not yet logged."""
-    return scoring.append_prediction_log(scored_requests(spark, data_dir),
-                                         read_table(spark, data_dir, "prediction_log"))
+    """Log the scored requests that are not in the prediction log yet, and return all rows
+    logged by this job. A rerun adds none twice."""
+    sink = scoring.PredictionLogSink(spark, table_path(spark, "prediction_log", data_dir))
+    sink.append(scoring.append_prediction_log(scored_requests(spark, data_dir),
+                                              read_table(spark, data_dir, "prediction_log")))
+    return sink.read()
 
 
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import table_path
+from ..functions.joins import join_small
+from ..operators import prepare
+from ..session import cut_lineage, table_path
 from ..sources import uploads
+from ..sources.sinks import publish
 from ..sources.tables import read_table
 
 
@@ -30,8 +33,32 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files lacking registry columns that training needs."""
-    return uploads.require_columns(_uploads(spark, data_dir))
+    """Files lacking registry columns that training needs. The rows of all other files are
+    stored as the table ``training_uploads``, the input for training."""
+    rejected = cut_lineage(uploads.require_columns(_uploads(spark, data_dir)))
+    accepted = join_small(ingest_survey_files(spark, data_dir), rejected, ["file_id"], "left_anti")
+    publish(accepted, table_path(spark, "training_uploads", data_dir))
+    return rejected
+
+
+def prepare_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned records, labelled with their risk level, from a folder of registry CSV files.
+
+    ``file_name`` and ``line_no`` say where a record begins; equal records all count. Files
+    that lack a column are reported in the stored table ``rejected_files``, and records with
+    a wrong number of fields in ``quarantined_records``.
+    """
+    lines = cut_lineage(uploads.csv_folder(spark, folder))
+    rejected = publish(uploads.require_columns(lines).select("file_name", "missing"),
+                       table_path(spark, "rejected_files", folder))
+    accepted = join_small(lines, rejected, ["file_name"], "left_anti")
+    records = cut_lineage(uploads.parsed_records(accepted))
+    publish(uploads.malformed_upload_records(accepted, records).withColumnRenamed("file_id", "file_name"),
+            table_path(spark, "quarantined_records", folder))
+    rows = uploads.ingest_survey_files(accepted, records)
+    place = F.struct(F.col("file_id").alias("file_name"), "line_no").alias("record_id")
+    prepared = prepare.prepare_survey(rows.select(place, *prepare.PREPARE_INPUT))
+    return prepared.select("record_id.*", *[c for c in prepared.columns if c not in ("record_id", "municipality_code")])
 
 
 def malformed_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +74,4 @@ def ingest_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     loader = uploads.UploadLoader(spark, table_path(spark, "survey_uploads", data_dir))
     loader.load(_uploads(spark, data_dir))
-    rows = spark.read.parquet(loader.rows_path)
-    return rows.select(F.col("file_id").cast("long"), *[c for c in uploads.INGESTED_COLUMNS
-                                                        if c != "file_id"])
+    return loader.rows().select(*uploads.INGESTED_COLUMNS)

@@ -93,9 +93,3 @@ def table_path(spark: SparkSession, name: str, source: str) -> str:
     reruns over the same input find (and replace or extend) the same table."""
     key = hashlib.sha1(source.encode()).hexdigest()[:12]
     return work_path(spark, "tables", f"{name}-{key}")
-
-
-def run_table_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's output table ``name``. Each call writes its own
-    folder, so a DataFrame read from an earlier run never loses its files."""
-    return work_path(spark, "tables", name, unique=True)

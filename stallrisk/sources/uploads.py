@@ -16,13 +16,16 @@ with raw bytes per line. Parsing stays distributed over lines:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import recipe
-from ..functions.ranking import running_total_by_bucket
+from ..functions.ranking import row_number_by_bucket, running_total_by_bucket
 from ..functions.text import strip_ws
 from ..session import cut_lineage
+from .sinks import read_or_none
 
 LINE_BLOCK = 4096  # lines per bucket of the running quote parity
 INGESTED_COLUMNS = ["file_id", "line_no", "municipality_code", *recipe.UPLOAD_COLUMNS]
@@ -42,10 +45,12 @@ def list_survey_files(uploads: DataFrame) -> DataFrame:
         F.any_value("uploaded_at").alias("uploaded_at"),
         F.count("*").alias("n_lines"),
         (F.sum(F.length("line")) + F.count("*") - 1).cast("long").alias("n_bytes"))
-    w = Window.orderBy("file_name", "file_id")
-    return per_file.select("file_id", "file_name", "municipality_code", "uploaded_at",
-                           is_csv(F.col("file_name")).alias("is_csv"), "n_lines", "n_bytes",
-                           F.row_number().over(w).cast("long").alias("position"))
+    order = ["file_name", "file_id"]
+    # Ranges of names, numbered by their partition, so that no task orders all files.
+    ranges = cut_lineage(per_file.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return row_number_by_bucket(ranges, [], "_range", order, "position").select(
+        "file_id", "file_name", "municipality_code", "uploaded_at",
+        is_csv(F.col("file_name")).alias("is_csv"), "n_lines", "n_bytes", "position")
 
 
 def _without_bom(line: Column, line_no: Column) -> Column:
@@ -239,36 +244,58 @@ def ingest_survey_files(uploads: DataFrame, records: DataFrame | None = None) ->
                          *[value(c).alias(c) for c in recipe.UPLOAD_COLUMNS])
 
 
+def csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder's ``*.csv`` files (that case only) as uploads: file_id and
+    file_name (both the file's name), municipality_code (null), line_no and line.
+
+    Large files are read in parts by several tasks; lines are numbered by part and place.
+    """
+    files = spark.read.option("pathGlobFilter", "*.csv").text(folder)
+    if not files.inputFiles():
+        raise FileNotFoundError(f"no .csv file in {folder}")
+    lines = cut_lineage(files.select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_place"), F.col("value").cast("binary").alias("line")))
+    return row_number_by_bucket(lines, ["file_name"], "_part", ["_place"], "line_no", bounded_buckets=False).select(
+        F.col("file_name").alias("file_id"), "file_name", F.lit(None).cast("long").alias("municipality_code"),
+        F.col("line_no").cast("int").alias("line_no"), "line")
+
+
 class UploadLoader:
     """Loads uploaded files into a registry-rows table and a quarantine table.
 
-    Both tables are partitioned by file_id and written with dynamic partition
-    overwrite, so reloading a file replaces its partitions instead of adding
-    copies. A marker table, written last, lists the files already loaded; they
-    are skipped on later runs, so each file is loaded at most once.
+    Each load writes its own folder in both tables. A marker table, written last, lists the
+    files loaded and their load; readers take only the loads named there, and files in it
+    are skipped later. So each file is loaded at most once, also after a crash.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.rows_path = path.rstrip("/") + "/rows"
-        self.quarantine_path = path.rstrip("/") + "/quarantine"
-        self.loaded_path = path.rstrip("/") + "/_loaded_files"
+        self.path = path.rstrip("/")
 
     def loaded_files(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.loaded_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return read_or_none(self.spark, f"{self.path}/loaded_files")
 
     def load(self, uploads: DataFrame) -> None:
         done = self.loaded_files()
         new = uploads if done is None else uploads.join(done, "file_id", "left_anti")
+        files = cut_lineage(new.select("file_id").distinct())
+        if done is not None and files.isEmpty():
+            return
         # Parsed once into the shared checkpoint folder; rows and quarantine read it.
         records = cut_lineage(parsed_records(new))
-        for df, path in ((ingest_survey_files(new, records), self.rows_path),
-                         (malformed_upload_records(new, records), self.quarantine_path)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_id").parquet(path))
-        new.select("file_id").distinct().write.mode("append").parquet(self.loaded_path)
+        load = uuid.uuid4().hex[:12]
+        ingest_survey_files(new, records).write.parquet(f"{self.path}/rows/{load}")
+        malformed_upload_records(new, records).write.parquet(f"{self.path}/quarantine/{load}")
+        files.withColumn("load", F.lit(load)).write.mode("append").parquet(f"{self.path}/loaded_files")
+
+    def _read(self, table: str) -> DataFrame:
+        # An empty first load names no file, but its folder has the columns.
+        loads = [r.load for r in self.loaded_files().select("load").distinct().collect()]
+        return self.spark.read.parquet(*[f"{self.path}/{table}/{load}" for load in loads or ["*"]])
+
+    def rows(self) -> DataFrame:
+        return self._read("rows")
+
+    def quarantine(self) -> DataFrame:
+        return self._read("quarantine")

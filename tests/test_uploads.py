@@ -120,7 +120,7 @@ def test_loader_loads_each_file_once(spark, tmp_path, small_dir):
     up = read_table(spark, small_dir, "survey_uploads")
     loader = U.UploadLoader(spark, str(tmp_path / "registry_uploads"))
     loader.load(up)
-    first = spark.read.parquet(loader.rows_path).count()
+    first = loader.rows().count()
     loader.load(up)
-    assert spark.read.parquet(loader.rows_path).count() == first
+    assert loader.rows().count() == first
     assert first == U.ingest_survey_files(up).count()
