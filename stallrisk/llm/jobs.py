@@ -12,9 +12,10 @@ from stallrisk.llm.html_text import extract_text
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import VOCABULARY, pack_documents
 from stallrisk.llm.repetition import measure_repetition
-from stallrisk.llm.resharding import reshard
+from stallrisk.llm.resharding import move_documents
 from stallrisk.llm.simhash import near_duplicate_groups
 from stallrisk.llm.url_rules import judge_urls, page_links
+from stallrisk.session import work_path
 
 
 #: Neighbouring rows of a file whose texts are scored in one task.
@@ -77,8 +78,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document goes when the table's files become 16 shards of equal bytes."""
-    docs = _documents(spark, data_dir).select("doc_id", "text", F.col("_metadata.file_name").alias("file"))
-    placed = reshard(docs, "file")
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "old_shard", "moved")
+    """Move the table's files to 16 shards of equal bytes, stored in the shared folder, and
+    list every document as its shard holds it."""
+    docs = _documents(spark, data_dir).select("*", F.col("_metadata.file_path").alias("old_shard"),
+                                              F.col("_metadata.row_index").alias("old_slot"))
+    moved = move_documents(docs, work_path(spark, "shards", unique=True))
+    text = F.coalesce("text", F.lit(""))
+    return moved.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        F.substring_index("old_shard", "/", -1).alias("old_shard"), "moved")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from stallrisk.session import cut_lineage
 #: HEAVY * shards of them.
 HEAVY = 64
 _BUCKETS = 1024
+#: Neighbouring documents of a new shard that one task writes.
+_WRITTEN_TOGETHER = 10_000
 
 
 @dataclass
@@ -69,9 +72,10 @@ def solve_transfers(old: dict[str, int], heavy: list[tuple[str, int]], shards: i
     return found
 
 
-def reshard(docs: DataFrame, old_shard: str, shards: int = 16, text: str = "text") -> DataFrame:
+def reshard(docs: DataFrame, old_shard: str, shards: int = 16, text: str = "text",
+            carry: Sequence[str] = ()) -> DataFrame:
     """doc_id, size (UTF-8 bytes and 1), text_crc32, old_shard, the new ``shard``, its
-    ``slot`` there from 0, and whether the document ``moved``.
+    ``slot`` there from 0, whether the document ``moved``, and the ``carry`` columns.
 
     Shards become equal in bytes but for about one light document each. One row per old
     shard and the few heavy documents come to the driver; all others find their block by a
@@ -83,7 +87,7 @@ def reshard(docs: DataFrame, old_shard: str, shards: int = 16, text: str = "text
         "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"),
         F.coalesce(F.col(old_shard).cast("string"), F.lit("")).alias("old_shard"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).alias("bucket")))
+        F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).alias("bucket"), *carry))
     limit = (rows.agg(F.sum("size")).first()[0] or 0) / shards / HEAVY
     order = ["doc_id", "text_crc32", "size"]
     heavy = rows.where(F.col("size") > limit).orderBy("old_shard", *order).collect()
@@ -103,17 +107,43 @@ def reshard(docs: DataFrame, old_shard: str, shards: int = 16, text: str = "text
     kept_at = spark.createDataFrame(list(plan.own.items()), "old_shard string, own int")
     return join_small(slotted, kept_at, ["old_shard"], "left").select(
         "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("slot") - 1).alias("slot"),
-        (~F.col("shard").eqNullSafe(F.col("own"))).alias("moved"))
+        (~F.col("shard").eqNullSafe(F.col("own"))).alias("moved"), *carry)
 
 
-def write_affected(docs: DataFrame, placement: DataFrame, folder: str) -> None:
-    """Write anew, as folder/shard=N, the shards that gain or lose documents; all others
-    are still right as they are. ``docs`` needs a doc_id in every row."""
+def affected_shards(placement: DataFrame) -> list[int]:
+    """The new shards that gain or lose documents."""
     gains = placement.where("moved").select("shard")
     at = placement.where("NOT moved").select("old_shard", "shard").distinct()
     loses = placement.where("moved").select("old_shard").distinct().join(at, "old_shard").select("shard")
-    affected = gains.union(loses).distinct()
-    (docs.join(join_small(placement, cut_lineage(affected), ["shard"], "left_semi")
-               .select("doc_id", "shard", "slot"), "doc_id")
-     .repartition("shard", F.floor(F.col("slot") / 100_000)).sortWithinPartitions("shard", "slot")
+    return sorted(r.shard for r in gains.union(loses).distinct().collect())
+
+
+def write_affected(docs: DataFrame, placement: DataFrame, folder: str, key: Sequence[str] = ("doc_id",)) -> None:
+    """Write anew, as folder/shard=N, the shards that gain or lose documents; all others
+    are still right as they are. The ``key`` columns of both tables name one row each."""
+    (docs.join(placement.where(F.col("shard").isin(affected_shards(placement))).select(*key, "shard", "slot"), [*key])
+     .repartition("shard", F.floor(F.col("slot") / _WRITTEN_TOGETHER)).sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(folder))
+
+
+def move_documents(docs: DataFrame, folder: str, shards: int = 16) -> DataFrame:
+    """Move a stored table to new shards and return its rows as these now hold them, with
+    their ``shard``, ``slot`` and whether they ``moved``.
+
+    ``docs`` has the table's columns, each row's ``old_shard`` and its place there from 0,
+    ``old_slot``. Affected shards are written to ``folder``. The others stay the old ones,
+    so a document's slot there is its old one.
+    """
+    spark = docs.sparkSession
+    placement = cut_lineage(reshard(docs, "old_shard", shards, carry=["old_slot"]))
+    write_affected(docs, placement, folder, ["old_shard", "old_slot"])
+    # At most one row for each new shard.
+    own = placement.where("NOT moved").select("old_shard", F.col("shard").alias("own")).distinct().collect()
+    affected = set(affected_shards(placement))
+    written = T.StructType([*docs.schema, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
+    own_of = F.broadcast(spark.createDataFrame(own, "old_shard string, own int"))
+    rewritten = spark.read.schema(written).parquet(folder).join(own_of, "old_shard", "left")
+    as_before = docs.where(F.col("old_shard").isin([r.old_shard for r in own if r.own not in affected])).join(
+        own_of, "old_shard").withColumn("slot", F.col("old_slot")).withColumn("shard", F.col("own"))
+    return rewritten.unionByName(as_before).withColumn(
+        "moved", ~F.col("shard").eqNullSafe(F.col("own"))).drop("own")

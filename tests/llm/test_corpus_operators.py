@@ -5,16 +5,18 @@ import json
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stallrisk.llm import jobs
 from stallrisk.llm.components import connected_components
 from stallrisk.llm.context_tree import score_texts
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import SumOfSquares, pack, pack_documents
-from stallrisk.llm.resharding import reshard, solve_transfers, write_affected
+from stallrisk.llm.resharding import move_documents, reshard, solve_transfers, write_affected
 from stallrisk.llm.revisits import resolve_revisits
 from stallrisk.llm.simhash import link_shards, near_duplicate_groups, near_links, simhash
 from stallrisk.llm.url_rules import judge_urls
@@ -186,6 +188,35 @@ def test_reshard_and_rewrite(spark, tmp_path):
     assert reshard(docs.limit(0), "file", 4).count() == 0
 
 
+def test_equal_shards_are_stored(spark, tmp_path):
+    """Three files become 16 shards; repeated and missing ids are moved like all others."""
+    rows = [(None if i % 50 == 0 else i // 2, prose(5), f"s{i}") for i in range(3000)]
+    for part in (rows[:1500], rows[1500:2900], rows[2900:]):
+        spark.createDataFrame(part, "doc_id long, text string, source string").coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.equal_shards(spark, str(tmp_path))
+    folders = {f.rsplit("/shard=", 1)[0] for f in found.inputFiles() if "/shard=" in f}
+    assert len(folders) == 1
+    stored = spark.read.parquet(*folders).collect()
+    assert Counter((r.doc_id, r.text, r.source) for r in stored) == Counter(rows)
+    assert Counter((r.doc_id, r.text_crc32, r.shard, r.slot) for r in found.collect()) == Counter(
+        (r.doc_id, zlib.crc32(r.text.encode()), r.shard, r.slot) for r in stored)
+    assert {r.shard for r in stored} == set(range(16))
+
+
+def test_shards_without_change_are_not_written(spark, tmp_path):
+    """Of three shards, b gives 50 documents to c, and a is right as it is."""
+    rows = [(i, "some text", name, n) for i, (name, n) in enumerate(
+        (name, n) for name, size in (("a", 100), ("b", 150), ("c", 50)) for n in range(size))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, old_shard string, old_slot long")
+    found = move_documents(docs, str(tmp_path / "new"), 3).collect()
+    assert {r.doc_id for r in spark.read.parquet(str(tmp_path / "new")).collect()} == set(range(100, 300))
+    assert len(found) == 300 and sum(r.moved for r in found) == 50
+    assert all(r.slot == r.old_slot and not r.moved for r in found if r.old_shard == "a")
+    for shard in range(3):
+        assert sorted(r.slot for r in found if r.shard == shard) == list(range(100))
+
+
 def test_url_rules_reach_aliases(spark):
     pages = spark.createDataFrame([
         (1, "http://a.net/x"), (2, "https://b.com/y"), (3, "http://X.Example.net/en/1"), (4, "http://c.com/z"),
