@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallrisk.functions.joins import join_small
+from stallrisk.functions.ranking import running_total_by_bucket
 from stallrisk.llm.frames import stored, whole_groups
 from stallrisk.llm.words import TextBlock, blocks, utf8_texts
+from stallrisk.session import cut_lineage
 
 DEPTH = 5
 #: UTF-8 bytes of text that are scored together.
@@ -207,6 +210,24 @@ def _byte_scores(counts: DataFrame) -> DataFrame:
         finished, "key long, value double, blocks array<int>")
 
 
+def stored_blocks(docs: DataFrame, file: str, row: str, limit: int, text: str = "text") -> DataFrame:
+    """``docs`` with an integer ``block`` for neighbouring rows of a file that have about
+    ``limit`` bytes of text, and less than twice that. A longer text is a block of its own.
+
+    ``row`` is the place in the file. Only lengths are shuffled; a file's rows find their
+    block by the rows at which its blocks begin.
+    """
+    sizes = cut_lineage(docs.select(
+        F.col(file).alias("file"), F.col(row).alias("row"), F.floor(F.col(row) / 10_000).alias("bucket"),
+        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")))
+    sizes = running_total_by_bucket(sizes, ["file"], "bucket", ["row"], F.col("size"), "upto", bounded_buckets=False)
+    first = sizes.groupBy("file", F.floor((F.col("upto") - F.col("size")) / limit)).agg(F.min("row").alias("row"))
+    starts = cut_lineage(first.select("file", "row").union(sizes.where(F.col("size") > limit).select("file", "row"))
+                         .groupBy(F.col("file").alias(file)).agg(F.collect_set("row").alias("_starts")))
+    number = F.size(F.filter("_starts", lambda start: start <= F.col(row)))
+    return join_small(docs, starts, [file]).withColumn("block", F.hash(file, number)).drop("_starts")
+
+
 def score_texts(docs: DataFrame, held_out: str, text: str = "text", block: Column | None = None) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and code length
     per byte (``bits_per_byte``) of every document.

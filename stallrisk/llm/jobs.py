@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallrisk.llm.context_tree import score_texts
+from stallrisk.llm.context_tree import score_texts, stored_blocks
 from stallrisk.llm.html_text import extract_text
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import VOCABULARY, pack_documents
@@ -18,8 +18,8 @@ from stallrisk.llm.url_rules import judge_urls, page_links
 from stallrisk.session import work_path
 
 
-#: Neighbouring rows of a file whose texts are scored in one task.
-STORED_TOGETHER = 2500
+#: Bytes of neighbouring texts of a file that are scored in one task.
+STORED_TOGETHER = 8 << 20
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is under a model of all documents but a held-out fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     docs = _documents(spark, data_dir).select(
-        "doc_id", "text", held_out.alias("held_out"), F.col("_metadata.file_name").alias("file"),
-        F.floor(F.col("_metadata.row_index") / STORED_TOGETHER).alias("part"))
-    return score_texts(docs, "held_out", block=F.hash("file", "part"))
+        "doc_id", "text", held_out.alias("held_out"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"))
+    return score_texts(stored_blocks(docs, "file", "row", STORED_TOGETHER), "held_out", block=F.col("block"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

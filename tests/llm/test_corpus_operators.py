@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stallrisk.llm import jobs
 from stallrisk.llm.components import connected_components
-from stallrisk.llm.context_tree import score_texts
+from stallrisk.llm.context_tree import score_texts, stored_blocks
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import SumOfSquares, pack, pack_documents
 from stallrisk.llm.resharding import move_documents, reshard, solve_transfers, write_affected
@@ -162,6 +162,22 @@ def test_context_tree_learns_and_stays_a_distribution(spark):
     assert 0 < total < 1
 
 
+def test_stored_blocks_are_bounded_by_bytes(spark):
+    sizes = [10] * 500 + [400] * 40 + [5000, 5000, 10, None, 10]
+    docs = spark.createDataFrame([(f, i, "x" * n if n is not None else None) for f in "ab" for i, n in enumerate(sizes)],
+                                 "file string, row long, text string")
+    blocks = {}
+    for r in stored_blocks(docs, "file", "row", 1000).collect():
+        blocks.setdefault(r.block, []).append((r.file, r.row, len(r.text or "")))
+    assert sum(map(len, blocks.values())) == 2 * len(sizes)
+    for rows in blocks.values():
+        assert len({f for f, _, _ in rows}) == 1
+        assert len(rows) == 1 or sum(n for _, _, n in rows) < 2000
+        places = sorted(i for _, i, _ in rows)
+        assert places == list(range(places[0], places[-1] + 1))
+    assert len(blocks) < 2 * 35
+
+
 def test_transfers_move_as_little_as_possible():
     plan = solve_transfers({"a": 100, "b": 20, "c": 30}, [], 2)
     moved = sum(end - begin for name, begin, end, to in plan.blocks if plan.own.get(name) != to)
