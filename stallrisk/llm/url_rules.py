@@ -21,11 +21,13 @@ _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Links (a, b) between addresses of one page: from a page's URL to its plain form, to
-    the canonical address that it names, and to where it sends readers on."""
-    named = [plain_url(F.regexp_extract("html", p, 1)) for p in (_CANONICAL, _REFRESH)]
-    return (pages.select(F.col("url").alias("a"), F.explode(F.array(plain_url(F.col("url")), *named)).alias("b"))
-            .where("a IS NOT NULL AND b <> ''"))
+    """Links (a, b) between addresses of one page: from a page's URL to the canonical address
+    that it names and to where it sends readers on, and from all of these to their plain forms."""
+    named = F.array(*[F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH)])
+    targets = (pages.select("url", F.explode(named).alias("link")).where("link <> ''")
+               .select(F.col("url").alias("a"), F.col("link").alias("b")))
+    plain = lambda urls, c: urls.select(F.col(c).alias("a"), plain_url(F.col(c)).alias("b"))
+    return plain(pages, "url").union(targets).union(plain(targets, "b")).where("a IS NOT NULL AND b <> ''")
 
 
 def _rule(url_host: Column, url_path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
@@ -39,7 +41,7 @@ def _rule(url_host: Column, url_path: Column, rules: Sequence[tuple[str, str, st
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """page_id, host, path, the ``rule`` that fits, ``verdict`` and ``alias_verdict``.
 
-    Addresses that ``links`` (a, b) connect are one page. If no rule fits an address, a
+    Addresses that ``links`` (a, b) connect are one page, be they in ``pages`` or not. If no rule fits an address, a
     decision for another address of its page holds: allow if any allows it, else block if
     any blocks it, else allow. A rule's own verdict always stands. Null URLs and those
     without :// have an empty host and path, and no rule. Repeated rows are judged alike.
@@ -47,13 +49,14 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
     rows = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     judged = rows.withColumn("found", _rule(F.col("host"), F.col("path"), rules))
     groups = cut_lineage(connected_components(links))
-    known = judged.select("url", "found").where("url IS NOT NULL").groupBy("url").agg(
-        F.first("found").alias("found"))
-    # Only groups with both decided and open addresses have anything to pass on.
-    passed = (known.join(groups, known.url == groups.node).groupBy("component")
+    listed = judged.select("url").where("url IS NOT NULL").distinct()
+    # Addresses that are only linked to decide too. Only groups with both decided addresses
+    # and open pages have anything to pass on.
+    passed = (groups.withColumn("found", _rule(host(F.col("node")), path(F.col("node")), rules))
+              .join(listed, F.col("node") == listed.url, "left").groupBy("component")
               .agg(F.bool_or(F.coalesce(F.col("found.verdict") == "allow", F.lit(False))).alias("allowed"),
                    F.bool_or(F.coalesce(F.col("found.verdict") == "block", F.lit(False))).alias("blocked"),
-                   F.bool_or(F.col("found").isNull()).alias("open"))
+                   F.bool_or(F.col("found").isNull() & F.col("url").isNotNull()).alias("open"))
               .where("open AND (allowed OR blocked)")
               .select("component", F.when(F.col("allowed"), "allow").otherwise("block").alias("alias_verdict")))
     of_url = cut_lineage(groups.join(passed, "component").select(F.col("node").alias("url"), "alias_verdict"))

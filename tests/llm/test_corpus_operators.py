@@ -19,7 +19,7 @@ from stallrisk.llm.packing import SumOfSquares, pack, pack_documents
 from stallrisk.llm.resharding import move_documents, reshard, solve_transfers, write_affected
 from stallrisk.llm.revisits import resolve_revisits
 from stallrisk.llm.simhash import link_shards, near_duplicate_groups, near_links, simhash
-from stallrisk.llm.url_rules import judge_urls
+from stallrisk.llm.url_rules import judge_urls, page_links
 
 rng = random.Random(5)
 VOCABULARY = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(300)]
@@ -248,6 +248,16 @@ def test_url_rules_reach_aliases(spark):
         8: ("example.com", "example.com/de/", "block"), 9: ("a.net", None, "allow")}
 
 
+def test_linked_addresses_that_are_no_pages_decide(spark):
+    canonical, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = spark.createDataFrame([
+        (1, "http://a.com/x", refresh % "https://blocked.net/y"), (2, "http://b.com/x", canonical % "http://c.org/fr/1"),
+        (3, "http://d.com/x", canonical % "http://e.com/y"), (4, "http://f.com/x", None)],
+        "page_id long, url string, html string")
+    found = {r.page_id: (r.verdict, r.alias_verdict) for r in judge_urls(pages, page_links(pages)).collect()}
+    assert found == {1: ("block", "block"), 2: ("allow", "allow"), 3: ("allow", None), 4: ("allow", None)}
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     day = lambda n, h=0: dt.datetime(2024, 1, 1 + n, h)
     url = "http://a.com/p"
