@@ -36,3 +36,25 @@ def plain_url(url: Column) -> Column:
         F.instr(url, "://") == 0, url).otherwise(
         F.concat(bare, F.regexp_replace(path(url), "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query))
                  .otherwise(""))))
+
+
+def resolved(link: Column, base: Column) -> Column:
+    """The full address that ``link`` means on the page at ``base``, without . and .. steps.
+    Null if it has no host: other schemes, or a relative link on a page without one."""
+    root = F.regexp_extract(base, r"(?s)^([^:/?#]+://[^/?#]*)", 1)
+    here = path(base)
+    full = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(root == "", None)
+            .when(link.startswith("//"), F.concat(F.substring_index(root, "//", 1), link))
+            .when(link.startswith("/"), F.concat(root, link))
+            .when(link.startswith("?"), F.concat(root, here, link))
+            .when(link.rlike("^(#|$)"), base)
+            .otherwise(F.concat(root, F.when(here == "", "/").otherwise(F.regexp_replace(here, "[^/]*$", "")), link)))
+    steps = F.split(F.regexp_replace(path(full), r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step)))))
+    plain = F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(kept, "/"),
+                     F.regexp_extract(full, r"(?s)://[^?#]*(.*)$", 1))
+    return F.when(F.instr(full, "://") > 0, F.when(path(full).rlike(r"/\.\.?(/|$)"), plain).otherwise(full))

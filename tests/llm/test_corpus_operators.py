@@ -20,6 +20,7 @@ from stallrisk.llm.resharding import move_documents, reshard, solve_transfers, w
 from stallrisk.llm.revisits import resolve_revisits
 from stallrisk.llm.simhash import link_shards, near_duplicate_groups, near_links, simhash
 from stallrisk.llm.url_rules import judge_urls, page_links
+from stallrisk.llm.urls import resolved
 
 rng = random.Random(5)
 VOCABULARY = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(300)]
@@ -258,6 +259,22 @@ def test_linked_addresses_that_are_no_pages_decide(spark):
     assert found == {1: ("block", "block"), 2: ("allow", "allow"), 3: ("allow", None), 4: ("allow", None)}
 
 
+def test_relative_links_stay_on_their_host(spark):
+    canonical = '<link rel="canonical" href="%s">'
+    pages = spark.createDataFrame([
+        (1, "http://a.net/x", canonical % "/home"), (2, "http://b.com/x", canonical % "/home"),
+        (3, "http://example.com/a/b", canonical % "../de/c"), (4, "http://c.com/x", canonical % "//a.net/home")],
+        "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, page_links(pages)).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "block"}
+    base = "http://a.com/b/c/d?q#f"
+    links = {"g": "http://a.com/b/c/g", "./g/": "http://a.com/b/c/g/", "..": "http://a.com/b/", "../../../g?x=../y":
+             "http://a.com/g?x=../y", "?y": "http://a.com/b/c/d?y", "#s": base, "//h.org": "http://h.org",
+             "/": "http://a.com/", "https://h.org/a/./b": "https://h.org/a/b", "mailto:x": None}
+    rows = spark.createDataFrame([(k, base) for k in links], "link string, base string")
+    assert {r.link: r.full for r in rows.select("link", resolved(F.col("link"), F.col("base")).alias("full")).collect()} == links
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     day = lambda n, h=0: dt.datetime(2024, 1, 1 + n, h)
     url = "http://a.com/p"
