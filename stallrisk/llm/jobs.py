@@ -15,9 +15,12 @@ from stallrisk.llm.repetition import measure_repetition
 from stallrisk.llm.resharding import move_documents
 from stallrisk.llm.simhash import near_duplicate_groups
 from stallrisk.llm.url_rules import judge_urls, page_links
+from stallrisk.llm.word_bpe import decode_ids, encode_texts
 from stallrisk.session import work_path
 
 
+#: File of the word-by-word tokenizer in the folder that TOKENIZER_DIR names.
+WORD_TOKENIZER = "word_bpe_49k.json"
 #: Bytes of neighbouring texts of a file that are scored in one task.
 STORED_TOGETHER = 8 << 20
 
@@ -89,3 +92,15 @@ def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         F.substring_index("old_shard", "/", -1).alias("old_shard"), "moved")
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids under the word-by-word tokenizer and of the text that
+    these ids decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    encoded = encode_texts(_documents(spark, data_dir), ["doc_id"], tokenizer)
+    decoded = decode_ids(encoded, ["doc_id", "token_ids"], tokenizer)
+    return decoded.select(
+        "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
