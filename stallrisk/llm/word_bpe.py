@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from stallrisk.session import work_path
 BLOCK_BYTES = 32 << 20
 #: Words in one row of a block's word list.
 _LISTED = 1 << 14
+#: Encoded words that a task gathers by block before it hands them on.
+_GATHERED = 1 << 18
 
 # Lower-casing a letter before a combining mark can change what both compose to, and special
 # tokens count only as they are spelt.
@@ -112,24 +114,41 @@ def _numbered(docs: DataFrame, n_carried: int) -> DataFrame:
 
 
 def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """``words`` (word, block, place) with the ``ids`` of each word instead of the word.
+    """The ids of ``words`` (word, block, place), gathered by block: rows with the ``places``, the
+    number of ids at each (``counts``) and all ``ids``.
 
     Equal words come to one task next to each other, so each is encoded once. A common word
     has at most one row for each block of texts.
     """
+    def gathered(blocks: np.ndarray, places: np.ndarray, ids: list[list[int]]) -> pa.RecordBatch:
+        order = np.argsort(blocks, kind="stable")
+        cuts = np.flatnonzero(np.diff(blocks[order], prepend=-1, append=-1))
+        rows = []
+        for a, b in zip(cuts, cuts[1:]):
+            mine = [ids[i] for i in order[a:b].tolist()]
+            rows.append((int(blocks[order[a]]), _in_planes(places[order[a:b]]),
+                         _in_planes(np.fromiter(map(len, mine), np.uint32)),
+                         _in_planes(np.fromiter(chain.from_iterable(mine), np.uint32))))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["block", "places", "counts", "ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last, ids = tokenizer_of(tokenizer), None, b""
+        encoder, last, ids = tokenizer_of(tokenizer), None, []
+        blocks, places, found = [], [], []
         for batch in batches:
-            found = []
             for word, same in groupby(batch.column("word").to_pylist()):
                 if word != last:
-                    last, ids = word, np.array(encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                    last, ids = word, encoder.encode(word, add_special_tokens=False).ids
                 found.extend(ids for _ in same)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(found, pa.binary())],
-                                             names=["block", "place", "ids"])
+            blocks.append(batch.column("block").to_numpy())
+            places.append(batch.column("place").to_numpy())
+            if len(found) >= _GATHERED:
+                yield gathered(np.concatenate(blocks), np.concatenate(places), found)
+                blocks, places, found = [], [], []
+        if found:
+            yield gathered(np.concatenate(blocks), np.concatenate(places), found)
 
     return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(encode, "block long, place int, ids binary"))
+            .mapInArrow(encode, "block long, places binary, counts binary, ids binary"))
 
 
 def encode_texts(docs: DataFrame, carry: list[str], tokenizer: str, text: str = "text") -> DataFrame:
@@ -158,9 +177,12 @@ def encode_texts(docs: DataFrame, carry: list[str], tokenizer: str, text: str =
                            T.StructField("token_ids", T.BinaryType())])
 
     def look_up(texts: pa.Table, ids: pa.Table) -> pa.Table:
-        of_place = np.empty(ids.num_rows, object)
-        of_place[ids.column("place").to_numpy()] = ids.column("ids").to_pylist()
-        of_place = of_place.tolist()
+        of_place = {}
+        for row in ids.select(["places", "counts", "ids"]).to_pylist():
+            ends = 4 * np.cumsum(_from_planes(row["counts"]), dtype=np.int64)
+            data = _from_planes(row["ids"]).tobytes()
+            of_place.update(zip(_from_planes(row["places"]).tolist(),
+                                map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
         found = [b"".join(map(of_place.__getitem__, _from_planes(numbers).tolist()))
                  for numbers in texts.column("numbers").to_pylist()]
         return pa.table([*[texts.column(n) for n in named], pa.array(found, pa.binary())], names=schema.names)
