@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallrisk.llm.collocations import mine_collocations
 from stallrisk.llm.context_tree import score_texts, stored_blocks
 from stallrisk.llm.html_text import extract_text
 from stallrisk.llm.mixing import mix_sources
@@ -104,3 +105,8 @@ def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_collocations(_documents(spark, data_dir))

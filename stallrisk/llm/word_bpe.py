@@ -210,4 +210,4 @@ def decode_ids(rows: DataFrame, carry: list[str], tokenizer: str, ids: str = "to
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(carry)], pa.array(texts, pa.string())],
                                              names=schema.names)
 
-    return rows.select(*carry, F.col(ids).alias("_ids")).mapInArrow(decode, schema)
+    return rows.select(*[F.col(f"`{c}`") for c in carry], F.col(ids).alias("_ids")).mapInArrow(decode, schema)
