@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import recipe
 from ..operators import features as feats
-from ..operators import logistic, metrics, sampling
+from ..operators import joint_fits, logistic, metrics, sampling
 from ..session import cut_lineage, work_path
 from ..sources.bundles import save_bundle
 from ..sources.tables import read_table
@@ -54,12 +55,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest minority neighbours of minority training records."""
-    return sampling.minority_knn(training_rows(spark, data_dir))
+    return sampling.minority_knn(training_rows(spark, data_dir)).drop("neighbor")
 
 
 def approx_minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate (LSH) nearest minority neighbours of minority training records."""
-    return sampling.approx_minority_knn(training_rows(spark, data_dir))
+    return sampling.approx_minority_knn(training_rows(spark, data_dir)).drop("neighbor")
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +98,8 @@ def fit_logistic(spark: SparkSession, data_dir: str, c: float = 1.0, penalty: st
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted F1 and class counts of every (candidate, fold) fit."""
     folded = folded_rows(spark, data_dir)
-    fits = logistic.cv_fits(folded, logistic.candidates())
-    return logistic.cross_validated_scores(folded, fits)
+    fits = joint_fits.fit_jointly(folded, logistic.candidates())
+    return logistic.cross_validated_scores(folded, fits.where(F.col("fold") != joint_fits.ALL_ROWS))
 
 
 def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = None) -> dict:
@@ -110,7 +111,8 @@ def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = No
     test = split.where(F.col("split") == "test")
     resampled = resampled_rows(spark, data_dir, train)
     folded = cut_lineage(sampling.stratified_folds(resampled))
-    ranking, cv, best = logistic.grid_search(folded)
+    ranking, cv, chosen = joint_fits.grid_search(folded, logistic.candidates())
+    best = chosen.first()
     coefs = best["coefficients"]
     scored = logistic.predict_with(test, coefs).withColumn("model_id", F.lit(0))
     acc = metrics.accuracy(scored).first()
@@ -161,19 +163,11 @@ def resample_in_fold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_rows(spark, data_dir).withColumn("synthetic", F.lit(False))
     folded = cut_lineage(sampling.stratified_folds(
         train.select("record_id", "features", "label", "synthetic")))
-    cands = logistic.candidates()
-    fits = []
+    samples = []
     for f in range(recipe.FOLDS):
         inner = folded.where(F.col("fold") != f).select("record_id", "features", "label")
-        knn = sampling.minority_knn(inner)
-        resampled = cut_lineage(sampling.smote(inner, knn))
-        design = logistic.sized(logistic.weighted_design(resampled))
-        total = design.agg(F.sum("w")).first()[0]
-        jobs = [(lambda c=c, p=p: (c, p, f, logistic.fit_design(design, c, p, total)))
-                for c, p in cands]
-        fits += logistic.fit_all(jobs)
-        design.unpersist()
-    fit_table = spark.createDataFrame(
-        fits, "c double, penalty string, fold int, coefficients array<double>")
-    cv = logistic.cross_validated_scores(folded, fit_table)
+        resampled = sampling.smote(inner, sampling.minority_knn(inner))
+        samples.append(resampled.select("features", "label", F.lit(f).cast("long").alias("left_out")))
+    fits = joint_fits.fit_jointly(reduce(DataFrame.union, samples), logistic.candidates(), folds=0, by="left_out")
+    cv = logistic.cross_validated_scores(folded, fits.drop("fold").withColumnRenamed("left_out", "fold"))
     return logistic.rank_candidates(cv).select("c", "penalty", "mean_f1", "rank", "chosen")
