@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from .. import recipe
 from ..operators import features as feats
-from ..operators import joint_fits, logistic, metrics, sampling
-from ..session import cut_lineage, work_path
-from ..sources.bundles import save_bundle
+from ..operators import group_models, joint_fits, logistic, metrics, sampling, scoring
+from ..session import cut_lineage, table_path
+from ..sources.bundles import MODEL_COLUMNS, read_bundle, save_bundle, validate_model_bundles
+from ..sources.catalogue import claim_ids, put_in_use, run_path, save_models
 from ..sources.tables import read_table
 from . import registry_jobs
 
@@ -102,10 +103,23 @@ def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.cross_validated_scores(folded, fits.where(F.col("fold") != joint_fits.ALL_ROWS))
 
 
-def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = None) -> dict:
+def catalogue_home(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the models trained on ``data_dir``."""
+    return table_path(spark, "model_catalogue", data_dir)
+
+
+def _highest_id(spark: SparkSession, data_dir: str) -> int:
+    return read_table(spark, data_dir, "risk_models").agg(F.max("model_id")).first()[0] or 0
+
+
+def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = None) -> dict | None:
     """The whole training run: prepare, encode, split, oversample, tune, refit,
-    evaluate on the hold-out and save the bundle. Returns the run's results."""
+    evaluate on the hold-out and save the bundle under a new id. Returns the run's results,
+    or None if there are no records."""
     prepared, dictionary, rows = encoded(spark, data_dir)
+    scale = feats.age_scaling(prepared).first()
+    if scale["mean"] is None:
+        return None
     split = cut_lineage(sampling.stratified_split(rows))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -118,9 +132,8 @@ def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = No
     acc = metrics.accuracy(scored).first()
     f1 = metrics.weighted_metrics(scored).first()
     auc = metrics.roc_auc(scored).first()
-    scale = feats.age_scaling(prepared).first()
-    existing = read_table(spark, data_dir, "risk_models").agg(F.max("model_id")).first()[0]
-    model_id = int(existing or 0) + 1
+    home = catalogue_home(spark, data_dir)
+    [model_id] = claim_ids(spark, home, above=_highest_id(spark, data_dir))
     bundle = {
         "model_id": model_id, "created_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
         "status": "draft", "penalty": best["penalty"], "c": float(best["c"]),
@@ -128,9 +141,9 @@ def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = No
         "age_scale": float(scale["scale"]), "features": list(recipe.FEATURES),
         "coefficients": coefs[:-1],
     }
-    path = out_path or work_path(spark, "models", f"model-{model_id}", unique=True)
+    path = out_path or run_path(home, model_id)
     save_bundle(spark, path, bundle, dictionary)
-    return {"bundle": bundle, "path": path, "ranking": ranking, "cv": cv,
+    return {"bundle": bundle, "path": path, "ranking": ranking, "cv": cv, "prepared": prepared, "test": test,
             "n_train": train.count(), "n_test": test.count(), "n_resampled": resampled.count(),
             "accuracy": acc["accuracy"] if acc else None, "f1": f1["f1"] if f1 else None,
             "auc": auc["auc"] if auc else None}
@@ -139,24 +152,83 @@ def train_and_save(spark: SparkSession, data_dir: str, out_path: str | None = No
 def grid_search_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated F1 and rank of the eight candidates; the chosen one is
     refit on all training rows and saved as a bundle."""
-    return train_and_save(spark, data_dir)["ranking"].select(
-        "c", "penalty", "mean_f1", "rank", "chosen")
+    run = train_and_save(spark, data_dir)
+    if run is None:
+        return spark.createDataFrame([], "c double, penalty string, mean_f1 double, rank int, chosen boolean")
+    return run["ranking"].select("c", "penalty", "mean_f1", "rank", "chosen")
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row describing the trained, evaluated and saved model."""
     run = train_and_save(spark, data_dir)
-    b = run["bundle"]
-    row = (b["model_id"], b["created_at"], b["penalty"], b["c"], b["intercept"], b["age_mean"],
-           b["age_scale"], b["features"], b["coefficients"], run["n_train"], run["n_test"],
-           run["n_resampled"], run["accuracy"], run["f1"], run["auc"], run["path"])
-    return spark.createDataFrame([row], (
+    rows = []
+    if run:
+        b = run["bundle"]
+        rows = [(b["model_id"], b["created_at"], b["penalty"], b["c"], b["intercept"], b["age_mean"],
+                 b["age_scale"], b["features"], b["coefficients"], run["n_train"], run["n_test"],
+                 run["n_resampled"], run["accuracy"], run["f1"], run["auc"], run["path"])]
+    return spark.createDataFrame(rows, (
         "model_id bigint, created_at timestamp, penalty string, c double, intercept double, "
         "age_mean double, age_scale double, features array<string>, "
         "coefficients array<double>, n_train bigint, n_test bigint, n_resampled bigint, "
         "test_accuracy double, test_f1 double, test_auc double, bundle_path string"))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a new model, compare it with the active one on the same hold-out records, and put
+    the better one into use. The comparison starts from the given models, whatever earlier
+    runs promoted."""
+    out = ("n_test bigint, current_model_id bigint, current_accuracy double, current_f1 double, current_auc double, "
+           "new_model_id bigint, new_accuracy double, new_f1 double, new_auc double, promoted boolean, in_use bigint")
+    run = train_and_save(spark, data_dir)
+    if run is None:
+        return spark.createDataFrame([], out)
+    models, codes = read_table(spark, data_dir, "risk_models"), read_table(spark, data_dir, "category_codes")
+    usable = validate_model_bundles(models, codes).select("model_id", "usable")
+    active = (models.where(F.col("status") == "active").join(usable, "model_id")
+              .orderBy(F.desc("created_at"), F.desc("model_id")).select("model_id", "usable").first())
+    current, new = active.model_id if active and active.usable else None, run["bundle"]["model_id"]
+    new_models, new_codes = read_bundle(spark, run["path"])
+    models = models.select(*MODEL_COLUMNS).unionByName(new_models)
+    codes = codes.select(new_codes.columns).unionByName(new_codes)
+    held_out = run["prepared"].join(run["test"].select("record_id"), "record_id", "left_semi")
+    scored = cut_lineage(scoring.score_registry(held_out, models, codes, [i for i in (current, new) if i is not None]))
+    figures = {i: [] for i in (current, new)}
+    for measure, name in ((metrics.accuracy, "accuracy"), (metrics.weighted_metrics, "f1"), (metrics.roc_auc, "auc")):
+        found = {r.model_id: r[name] for r in measure(scored).collect()}  # at most two models
+        for i, of in figures.items():
+            of.append(found.get(i))
+    promoted = current is None or figures[new][1] > figures[current][1]
+    latest = models.agg(F.max("created_at") + F.expr("INTERVAL 1 SECOND")).scalar()
+    mine = F.col("model_id") == new
+    put_in_use(models.withColumn("status", F.when(mine & F.lit(promoted), "active").otherwise(F.col("status")))
+               .withColumn("created_at", F.when(mine, latest).otherwise(F.col("created_at"))),
+               codes, catalogue_home(spark, data_dir))
+    return spark.createDataFrame([(run["n_test"], current, *figures[current], new, *figures[new], promoted,
+                                   new if promoted else current)], out)
+
+
+def train_municipal_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model for each municipality, trained and evaluated on its own registry alone, and one
+    saved bundle for each that has enough records of both levels."""
+    by = "municipality_code"
+    found = group_models.train_group_models(registry_jobs.municipal_median_levels(spark, data_dir), by)
+    towns = sorted(r[by] for r in found.models.select(by).collect())  # no more than there are municipalities
+    if towns:
+        home = catalogue_home(spark, data_dir)
+        ids = claim_ids(spark, home, len(towns), _highest_id(spark, data_dir))
+        named = F.broadcast(spark.createDataFrame(list(zip(towns, ids)), f"{by} long, model_id long"))
+        coefs = F.col("coefficients")
+        models = found.models.join(named, by).select(
+            "model_id", F.current_timestamp().alias("created_at"), F.lit("draft").alias("status"), "penalty", "c",
+            F.element_at(coefs, -1).alias("intercept"), "age_mean", "age_scale",
+            F.array(*map(F.lit, recipe.FEATURES)).alias("features"),
+            F.slice(coefs, 1, len(recipe.FEATURES)).alias("coefficients"), by)
+        save_models(models, found.dictionary.join(named, by).select("model_id", "feature", "value", "code"),
+                    run_path(home, ids[0]))
+    return found.report
+
+
 def resample_in_fold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid search where oversampling happens inside each training fold only, and
     every fold is scored on its original (not synthetic) rows."""

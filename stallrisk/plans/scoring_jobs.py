@@ -11,13 +11,17 @@ from ..operators import metrics, scoring
 from ..session import cut_lineage, table_path
 from ..sources.sinks import publish
 from ..sources.bundles import read_bundle
+from ..sources.catalogue import catalogue_tables
 from ..sources.bundles import validate_model_bundles as _validate
 from ..sources.tables import read_table
 from . import model_jobs, registry_jobs
 
 
-def _models(spark, data_dir):
-    return read_table(spark, data_dir, "risk_models"), read_table(spark, data_dir, "category_codes")
+def _models(spark, data_dir, trained=False):
+    """The given models; with ``trained``, those of the catalogue instead, where the one that was
+    last promoted is in use."""
+    given = read_table(spark, data_dir, "risk_models"), read_table(spark, data_dir, "category_codes")
+    return catalogue_tables(spark, model_jobs.catalogue_home(spark, data_dir), *given) if trained else given
 
 
 def _requests(spark, data_dir):
@@ -69,14 +73,15 @@ def unseen_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.unseen_request_values(_requests(spark, data_dir), *_models(spark, data_dir))
 
 
-def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_requests(_requests(spark, data_dir), *_models(spark, data_dir))
+def scored_requests(spark: SparkSession, data_dir: str, trained: bool = False) -> DataFrame:
+    return scoring.score_requests(_requests(spark, data_dir), *_models(spark, data_dir, trained))
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_batch(spark: SparkSession, data_dir: str, trained: bool = False) -> DataFrame:
     """Presented result or error of every distinct request. Scored rows are written
-    to a results table and failed requests, with their error, to a rejects table."""
-    scored = cut_lineage(scored_requests(spark, data_dir).select(*scoring.SCORED_COLUMNS))
+    to a results table and failed requests, with their error, to a rejects table.
+    ``trained`` scores with the catalogue of trained models."""
+    scored = cut_lineage(scored_requests(spark, data_dir, trained).select(*scoring.SCORED_COLUMNS))
     results = publish(scored.where(F.col("error").isNull()), table_path(spark, "score_results", data_dir))
     rejects = publish(scored.where(F.col("error").isNotNull()), table_path(spark, "score_rejects", data_dir))
     return results.unionByName(rejects)

@@ -111,9 +111,10 @@ def save_bundle(spark: SparkSession, path: str, bundle: dict, dictionary: DataFr
     schema = ("model_id bigint, created_at timestamp, status string, penalty string, c double, "
               "intercept double, age_mean double, age_scale double, features array<string>, "
               "coefficients array<double>")
-    spark.createDataFrame([tuple(bundle[c] for c in MODEL_COLUMNS)], schema).write.mode(
-        "overwrite").parquet(os.path.join(path, "risk_models"))
+    # The model comes last: once it can be seen, it is complete.
     (dictionary.select(F.lit(bundle["model_id"]).cast("long").alias("model_id"), "feature",
                        "value", F.col("code").cast("int"))
      .write.mode("overwrite").parquet(os.path.join(path, "category_codes")))
+    spark.createDataFrame([tuple(bundle[c] for c in MODEL_COLUMNS)], schema).write.mode(
+        "overwrite").parquet(os.path.join(path, "risk_models"))
     return path
