@@ -99,12 +99,12 @@ def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids under the word-by-word tokenizer and of the text that
     these ids decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    encoded = encode_texts(_documents(spark, data_dir), ["doc_id"], tokenizer)
-    decoded = decode_ids(encoded, ["doc_id", "token_ids"], tokenizer)
-    return decoded.select(
+    encoded = encode_texts(_documents(spark, data_dir), ["doc_id"], tokenizer).select(
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    decoded = decode_ids(encoded, ["doc_id", "n_tokens", "ids_sha256"], tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256",
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from stallrisk.session import work_path
 
 #: Bytes of neighbouring texts whose words are numbered together; a longer text is by itself.
 BLOCK_BYTES = 32 << 20
+#: Texts that are split or decoded at once.
+_SPLIT = 500
 #: Words in one row of a block's word list.
 _LISTED = 1 << 14
 #: Encoded words that a task gathers by block before it hands them on.
@@ -89,25 +91,32 @@ def _numbered(docs: DataFrame, n_carried: int) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 32
         for block, rows in enumerate(_by_bytes(batches, n_carried), base):
-            lists = split_words(rows.column(n_carried).combine_chunks())
-            words = lists.flatten()
-            filled = words.filter(pc.not_equal(words, "")).dictionary_encode()
-            # An edge of white space gives an empty piece, which has no ids.
-            kept = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False) > 0)])
-            ends = kept[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-            places = filled.indices.to_numpy(zero_copy_only=False)
+            found, counts = [], []
+            for part in rows.to_batches(_SPLIT):
+                lists = split_words(part.column(n_carried))
+                words = lists.flatten()
+                # An edge of white space gives an empty piece, which has no ids.
+                filled = pc.greater(pc.binary_length(words), 0)
+                upto = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+                counts.append(np.diff(upto[lists.offsets.to_numpy() - lists.offsets[0].as_py()]))
+                found.append(words.filter(filled).cast(pa.string()))
+            numbered = pa.chunked_array(found, pa.string()).dictionary_encode()  # one dictionary for all parts
+            listed = numbered.chunk(numbered.num_chunks - 1).dictionary
+            places = np.concatenate([c.indices.to_numpy() for c in numbered.chunks])
+            ends = np.concatenate([[0], *counts]).cumsum()
             coded = [_in_planes(places[a:b]) for a, b in zip(ends, ends[1:])]
+            del found, numbered, places
             n = rows.num_rows
             yield from pa.table([*rows.columns[:n_carried], pa.array([block] * n), pa.array(coded, pa.binary()),
                                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.string()))],
                                 names=schema.names).to_batches(1000)
-            listed = filled.dictionary.cast(pa.string())
             for first in range(0, len(listed), _LISTED):
                 part = listed.slice(first, _LISTED)
                 yield pa.RecordBatch.from_arrays(
                     [*[pa.nulls(1, c.type) for c in rows.columns[:n_carried]], pa.array([block]),
                      pa.nulls(1, pa.binary()), pa.array([first], pa.int32()),
                      pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part)], names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     nullable = T.StructType([T.StructField(f.name, f.dataType) for f in schema])
     return docs.mapInArrow(number, nullable)
@@ -185,7 +194,9 @@ def encode_texts(docs: DataFrame, carry: list[str], tokenizer: str, text: str =
                                 map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
         found = [b"".join(map(of_place.__getitem__, _from_planes(numbers).tolist()))
                  for numbers in texts.column("numbers").to_pylist()]
-        return pa.table([*[texts.column(n) for n in named], pa.array(found, pa.binary())], names=schema.names)
+        out = pa.table([*[texts.column(n) for n in named], pa.array(found, pa.binary())], names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker is kept for other tasks
+        return out
 
     texts = stored.where("numbers IS NOT NULL").select(*named, "block", "numbers")
     found = texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(look_up, schema)
@@ -205,9 +216,11 @@ def decode_ids(rows: DataFrame, carry: list[str], tokenizer: str, ids: str = "to
         known = tokenizer_of(tokenizer)
         pieces = [known.id_to_token(i) for i in range(known.get_vocab_size())]
         for batch in batches:
-            texts = [" ".join(map(pieces.__getitem__, np.frombuffer(i or b"", "<u4").tolist()))
-                     for i in batch.column(len(carry)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(carry)], pa.array(texts, pa.string())],
-                                             names=schema.names)
+            for begin in range(0, batch.num_rows, _SPLIT):
+                part = batch.slice(begin, _SPLIT)
+                texts = [" ".join(map(pieces.__getitem__, np.frombuffer(i or b"", "<u4").tolist()))
+                         for i in part.column(len(carry)).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(carry)], pa.array(texts, pa.string())],
+                                                 names=schema.names)
 
     return rows.select(*[F.col(f"`{c}`") for c in carry], F.col(ids).alias("_ids")).mapInArrow(decode, schema)
