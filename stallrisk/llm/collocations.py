@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +73,7 @@ def parse_chunks(docs: DataFrame, text: str = "text", group: str = "lang", spaci
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups, done = batch.column(0).to_pylist(), 0
-            texts = utf8_texts(pc.ascii_lower(batch.column(1).cast(pa.large_string())))
+            texts = [t.lower() for t in utf8_texts(batch.column(1))]  # only A-Z: these are bytes
             for block in blocks(texts, 4 << 20):
                 found = Pieces(block)
                 three = _pairs(_pairs(found.hashes)) if len(found.hashes) > 2 else np.zeros(0, np.uint64)

@@ -51,7 +51,8 @@ def tokenizer_of(path: str) -> Tokenizer:
 def split_words(texts: pa.Array) -> pa.Array:
     """Lists of words that give the same ids as the texts: pieces between ASCII white space,
     lower-cased and without final stops where that is safe, so that fewer are distinct."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    # Copied, as ascii_lower misreads a slice, whose text begins inside its buffer.
+    texts = pa.array([t or "" for t in texts.to_pylist()], pa.large_string())
     keep = pc.match_substring_regex(texts, _KEEP_CASE)
     texts = pc.if_else(keep, texts, pc.ascii_lower(texts))
     return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _STOP, r"\1 \2\3"))

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,8 +39,12 @@ def test_no_texts(spark, tokenizer):
 
 
 def test_blocks_hold_bounded_text(monkeypatch):
-    import pyarrow as pa
     monkeypatch.setattr(word_bpe, "BLOCK_BYTES", 10)
     batches = [pa.RecordBatch.from_arrays([pa.array(t)], names=["t"]) for t in (["aaa", None, "b" * 30, "cc"], ["dddd", "e" * 9])]
     assert [b.column("t").to_pylist() for b in word_bpe._by_bytes(iter(batches), 0)] == [
         ["aaa", None], ["b" * 30], ["cc", "dddd"], ["e" * 9]]
+
+
+def test_slices_are_split_like_whole_arrays():
+    texts = pa.array(["One Été.", None, "ÀB C, d", "É Word. Next"] * 50)
+    assert word_bpe.split_words(texts.slice(70)).to_pylist() == word_bpe.split_words(texts).to_pylist()[70:]
