@@ -13,7 +13,7 @@ from stallrisk.llm.html_text import extract_text
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import VOCABULARY, pack_documents
 from stallrisk.llm.repetition import measure_repetition
-from stallrisk.llm.resharding import move_documents
+from stallrisk.llm.resharding import move_documents, with_places
 from stallrisk.llm.simhash import near_duplicate_groups
 from stallrisk.llm.url_rules import judge_urls, page_links
 from stallrisk.llm.word_bpe import decode_ids, encode_texts
@@ -84,8 +84,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the table's files to 16 shards of equal bytes, stored in the shared folder, and
     list every document as its shard holds it."""
-    docs = _documents(spark, data_dir).select("*", F.col("_metadata.file_path").alias("old_shard"),
-                                              F.col("_metadata.row_index").alias("old_slot"))
+    docs = with_places(_documents(spark, data_dir), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     moved = move_documents(docs, work_path(spark, "shards", unique=True))
     text = F.coalesce("text", F.lit(""))
     return moved.select(

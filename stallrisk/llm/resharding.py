@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stallrisk.functions.joins import join_small
-from stallrisk.functions.ranking import row_number_by_bucket, running_total_by_bucket
-from stallrisk.session import cut_lineage
+from stallrisk.functions.ranking import running_total_by_bucket
+from stallrisk.llm.frames import stored
 
 #: A document above this part of a shard is placed by itself; there are at most
 #: HEAVY * shards of them.
 HEAVY = 64
-_BUCKETS = 1024
-#: Neighbouring documents of a new shard that one task writes.
-_WRITTEN_TOGETHER = 10_000
+#: Neighbouring rows of an old shard whose sizes one task adds up.
+_BLOCK = 1 << 20
+#: Columns that say where a row was and is.
+PLACES = ("old_shard", "old_slot", "shard", "slot", "moved")
 
 
 @dataclass
@@ -72,78 +72,107 @@ def solve_transfers(old: dict[str, int], heavy: list[tuple[str, int]], shards: i
     return found
 
 
-def reshard(docs: DataFrame, old_shard: str, shards: int = 16, text: str = "text",
-            carry: Sequence[str] = ()) -> DataFrame:
-    """doc_id, size (UTF-8 bytes and 1), text_crc32, old_shard, the new ``shard``, its
-    ``slot`` there from 0, whether the document ``moved``, and the ``carry`` columns.
+def row_ranges(light: list[tuple[str, int, int, int]], heavy: list[tuple[str, int, int]], own: dict[str, int]
+               ) -> list[tuple[str, int, int, int, int]]:
+    """Ranges (old shard, first row, end row, new shard, slot of the first row) that hold each row once.
 
-    Shards become equal in bytes but for about one light document each. One row per old
-    shard and the few heavy documents come to the driver; all others find their block by a
-    running total inside the old shard, taken over hashed buckets so that no shard is
-    ordered in one task. Null text is empty; repeated rows each get a slot.
+    ``light`` has ranges (old shard, first row, last row, new shard) that may enclose rows of
+    ``heavy`` (old shard, row, new shard). What stays in its shard comes first there.
     """
-    spark = docs.sparkSession
-    rows = cut_lineage(docs.select(
-        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_crc32"),
-        F.coalesce(F.col(old_shard).cast("string"), F.lit("")).alias("old_shard"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).alias("bucket"), *carry))
+    alone: dict[str, list[tuple[int, int]]] = {}
+    for name, row, to in sorted(heavy):
+        alone.setdefault(name, []).append((row, to))
+    pieces = [(name, row, row + 1, to) for name, row, to in heavy]
+    for name, first, last, to in light:
+        for row, _ in alone.get(name, []):
+            if first <= row <= last:
+                if first < row:
+                    pieces.append((name, first, row, to))
+                first = row + 1
+        if first <= last:
+            pieces.append((name, first, last + 1, to))
+    joined: list[tuple[str, int, int, int]] = []
+    for name, first, end, to in sorted(pieces):
+        if joined and joined[-1][0] == name and joined[-1][2:] == (first, to):
+            joined[-1] = (name, joined[-1][1], end, to)
+        else:
+            joined.append((name, first, end, to))
+    used: dict[int, int] = {}
+    found = []
+    for name, first, end, to in sorted(joined, key=lambda r: (own.get(r[0]) != r[3], r)):
+        found.append((name, first, end, to, used.get(to, 0)))
+        used[to] = used.get(to, 0) + end - first
+    return found
+
+
+def plan_moves(docs: DataFrame, shards: int = 16, text: str = "text") -> DataFrame:
+    """Which rows of each old shard go where: old_shard, first, until (a range of old_slot),
+    shard, start (the slot of the first), ``moved``, and whether the new shard is ``affected``.
+
+    New shards become equal in bytes but for about one light document each. One row per old
+    shard and transfer and the few heavy documents come to the driver. Sizes are added up
+    in blocks of rows, so that no old shard is read in one task. No text is moved.
+    """
+    rows = stored(docs.select("old_shard", "old_slot", (
+        F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size")), "sizes")
     limit = (rows.agg(F.sum("size")).first()[0] or 0) / shards / HEAVY
-    order = ["doc_id", "text_crc32", "size"]
-    heavy = rows.where(F.col("size") > limit).orderBy("old_shard", *order).collect()
+    heavy = rows.where(F.col("size") > limit).orderBy("old_shard", "old_slot").collect()
     light = rows.where(F.col("size") <= limit)
     old = {r.old_shard: r["size"] for r in light.groupBy("old_shard").agg(F.sum("size").alias("size")).collect()}
     plan = solve_transfers(old, [(r.old_shard, r["size"]) for r in heavy], shards)
 
+    spark = docs.sparkSession
     blocks = spark.createDataFrame(plan.blocks, "of string, begin double, until double, shard int")
-    placed = running_total_by_bucket(light, ["old_shard"], "bucket", order, F.col("size"), "upto",
-                                     bounded_buckets=False)
+    summed = running_total_by_bucket(light.withColumn("block", F.floor(F.col("old_slot") / _BLOCK)), ["old_shard"],
+                                     "block", ["old_slot"], F.col("size"), "upto", bounded_buckets=False)
     middle = F.col("upto") - F.col("size") / 2
-    placed = join_small(placed, blocks, (F.col("old_shard") == F.col("of")) & (middle >= F.col("begin"))
-                        & (middle < F.col("until"))).select(*rows.columns, "shard")
-    heavy_rows = spark.createDataFrame([(*r, s) for r, s in zip(heavy, plan.heavy, strict=True)],
-                                       T.StructType([*rows.schema, T.StructField("shard", T.IntegerType())]))
-    slotted = row_number_by_bucket(cut_lineage(placed.union(heavy_rows)), ["shard"], "bucket", order, "slot")
-    kept_at = spark.createDataFrame(list(plan.own.items()), "old_shard string, own int")
-    return join_small(slotted, kept_at, ["old_shard"], "left").select(
-        "doc_id", "size", "text_crc32", "old_shard", "shard", (F.col("slot") - 1).alias("slot"),
-        (~F.col("shard").eqNullSafe(F.col("own"))).alias("moved"), *carry)
-
-
-def affected_shards(placement: DataFrame) -> list[int]:
-    """The new shards that gain or lose documents."""
-    gains = placement.where("moved").select("shard")
-    at = placement.where("NOT moved").select("old_shard", "shard").distinct()
-    loses = placement.where("moved").select("old_shard").distinct().join(at, "old_shard").select("shard")
-    return sorted(r.shard for r in gains.union(loses).distinct().collect())
-
-
-def write_affected(docs: DataFrame, placement: DataFrame, folder: str, key: Sequence[str] = ("doc_id",)) -> None:
-    """Write anew, as folder/shard=N, the shards that gain or lose documents; all others
-    are still right as they are. The ``key`` columns of both tables name one row each."""
-    (docs.join(placement.where(F.col("shard").isin(affected_shards(placement))).select(*key, "shard", "slot"), [*key])
-     .repartition("shard", F.floor(F.col("slot") / _WRITTEN_TOGETHER)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
-
-
-def move_documents(docs: DataFrame, folder: str, shards: int = 16) -> DataFrame:
+    found = join_small(summed, blocks, (F.col("old_shard") == F.col("of")) & (middle >= F.col("begin"))
+                       & (middle < F.col("until"))).groupBy("old_shard", "begin", "shard").agg(
+        F.min("old_slot").alias("first"), F.max("old_slot").alias("last")).collect()
+    ranges = row_ranges([(r.old_shard, r["first"], r["last"], r.shard) for r in found],
+                        [(r.old_shard, r.old_slot, to) for r, to in zip(heavy, plan.heavy, strict=True)], plan.own)
+    leaving = [r for r in ranges if plan.own.get(r[0]) != r[3]]
+    affected = {r[3] for r in leaving} | {plan.own.get(r[0]) for r in leaving}
+    return spark.createDataFrame(
+        [(*r, plan.own.get(r[0]) != r[3], r[3] in affected) for r in ranges],
+        "old_shard string, first long, until long, shard int, start long, moved boolean, affected boolean")
+
+
+def with_places(docs: DataFrame, old_shard: Column, old_slot: Column) -> DataFrame:
+    """``docs`` with each row's old shard and its place there. Columns that have a name of
+    ``PLACES`` get underscores at their end until the name is free."""
+    taken = {*PLACES, *(c.lower() for c in docs.columns)}
+    kept = []
+    for name in docs.columns:
+        new = name
+        if name.lower() in PLACES:
+            while new.lower() in taken:
+                new += "_"
+            taken.add(new.lower())
+        kept.append(F.col(f"`{name}`").alias(new))
+    return docs.select(*kept, F.coalesce(old_shard.cast("string"), F.lit("")).alias("old_shard"),
+                       old_slot.cast("long").alias("old_slot"))
+
+
+def move_documents(docs: DataFrame, folder: str, shards: int = 16, text: str = "text") -> DataFrame:
     """Move a stored table to new shards and return its rows as these now hold them, with
-    their ``shard``, ``slot`` and whether they ``moved``.
+    their ``shard``, ``slot`` from 0, and whether they ``moved``.
 
-    ``docs`` has the table's columns, each row's ``old_shard`` and its place there from 0,
-    ``old_slot``. Affected shards are written to ``folder``. The others stay the old ones,
-    so a document's slot there is its old one.
+    ``docs`` comes from ``with_places``: the table's columns, each row's ``old_shard``, and its
+    place there from 0 without gaps, ``old_slot``. Shards that gain or lose documents are
+    written to ``folder``/shard=N; each task writes the rows that it reads, so texts are never
+    shuffled, whatever their length. All other shards stay the old ones. Null text is empty;
+    repeated rows and missing ids move like all others; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    placement = cut_lineage(reshard(docs, "old_shard", shards, carry=["old_slot"]))
-    write_affected(docs, placement, folder, ["old_shard", "old_slot"])
-    # At most one row for each new shard.
-    own = placement.where("NOT moved").select("old_shard", F.col("shard").alias("own")).distinct().collect()
-    affected = set(affected_shards(placement))
-    written = T.StructType([*docs.schema, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
-    own_of = F.broadcast(spark.createDataFrame(own, "old_shard string, own int"))
-    rewritten = spark.read.schema(written).parquet(folder).join(own_of, "old_shard", "left")
-    as_before = docs.where(F.col("old_shard").isin([r.old_shard for r in own if r.own not in affected])).join(
-        own_of, "old_shard").withColumn("slot", F.col("old_slot")).withColumn("shard", F.col("own"))
-    return rewritten.unionByName(as_before).withColumn(
-        "moved", ~F.col("shard").eqNullSafe(F.col("own"))).drop("own")
+    moves = plan_moves(docs, shards, text)
+    row = F.col("old_slot")
+
+    def placed(ranges: DataFrame) -> DataFrame:
+        found = join_small(docs, ranges.withColumnRenamed("old_shard", "_of"), (F.col("old_shard") == F.col("_of"))
+                           & (row >= F.col("first")) & (row < F.col("until")))
+        return found.select(*docs.columns, "moved", (F.col("start") + row - F.col("first")).alias("slot"), "shard")
+
+    rewritten = placed(moves.where("affected"))
+    rewritten.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    columns = T.StructType([T.StructField(f.name, f.dataType) for f in rewritten.schema])
+    return docs.sparkSession.read.schema(columns).parquet(folder).unionByName(placed(moves.where("NOT affected")))

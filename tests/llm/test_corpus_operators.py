@@ -1,6 +1,7 @@
 """Operators over whole tables, against brute force on small made-up rows."""
 
 import datetime as dt
+import itertools
 import json
 import os
 import random
@@ -9,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stallrisk.llm import jobs
@@ -16,7 +18,7 @@ from stallrisk.llm.components import connected_components
 from stallrisk.llm.context_tree import score_texts, stored_blocks
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import SumOfSquares, pack, pack_documents
-from stallrisk.llm.resharding import move_documents, reshard, solve_transfers, write_affected
+from stallrisk.llm.resharding import move_documents, solve_transfers, with_places
 from stallrisk.llm.revisits import resolve_revisits
 from stallrisk.llm.simhash import link_shards, near_duplicate_groups, near_links, simhash
 from stallrisk.llm.url_rules import judge_urls, page_links
@@ -187,22 +189,41 @@ def test_transfers_move_as_little_as_possible():
         assert sum(e - b for _, b, e, to in plan.blocks if to == shard) == pytest.approx(75)
 
 
-def test_reshard_and_rewrite(spark, tmp_path):
-    rows = [(i, prose(rng.choice([1, 5, 20, 300])), f"f{min(i % 9, 3)}") for i in range(600)] + [(700, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, file string")
-    placed = reshard(docs, "file", 4).cache()
-    found = placed.collect()
-    assert {(r.doc_id, r["size"], r.text_crc32) for r in found} == {
-        (i, len(t or "") + 1, zlib.crc32((t or "").encode())) for i, t, _ in rows}
-    load = [sum(r["size"] for r in found if r.shard == s) for s in range(4)]
+@pytest.mark.parametrize("sizes", [(6, 0, 0), (5, 1, 2, 1), (3, 3, 3), (1, 8), (4, 4, 1), (2, 2, 2, 2, 1)])
+def test_no_cheaper_transfer_exists(sizes):
+    """Every way to deal single bytes to three equal shards, which may each continue any old one."""
+    old = {f"f{i}": n for i, n in enumerate(sizes)}
+    plan = solve_transfers(old, [], 3)
+    moved = sum(end - begin for name, begin, end, to in plan.blocks if plan.own.get(name) != to)
+    origin = [name for name, n in old.items() for _ in range(n)]
+    deals = [Counter(zip(origin, d)) for d in itertools.product(range(3), repeat=len(origin))
+             if all(d.count(s) == len(origin) // 3 for s in range(3))]
+    continued = list(itertools.permutations([*old, None, None], 3))
+    deals = {tuple(sorted(d.items())) for d in deals}
+    assert moved == min(len(origin) - sum(dict(d).get((name, s), 0) for s, name in enumerate(names))
+                        for d in deals for names in continued)
+
+
+def test_move_documents_of_any_length(spark, tmp_path):
+    """Long texts, a missing text and file, and the table's own columns shard, Slot and slot_."""
+    rows = [(i, prose(rng.choice([1, 5, 20, 300])), f"f{min(i % 9, 3)}", i, "a", "b") for i in range(600)]
+    rows += [(700, None, None, 1, None, None), (701, prose(5000), "f2", 700, "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, file string, shard long, Slot string, slot_ string")
+    place = F.row_number().over(Window.partitionBy("file").orderBy("doc_id")) - 1
+    docs = with_places(docs.withColumn("place", place), F.col("file"), F.col("place")).drop("place").cache()
+    moved = move_documents(docs, str(tmp_path / "new"), 4)
+    found = moved.collect()
+    assert sorted((r.doc_id, r.text or "", r.file or "", r.shard_, r.Slot__ or "", r.slot_ or "") for r in found) == [
+        (i, t or "", f or "", n, a or "", b or "") for i, t, f, n, a, b in rows]
+    load = [sum(len(r.text or "") + 1 for r in found if r.shard == s) for s in range(4)]
     assert max(load) - min(load) < 0.05 * sum(load) / 4
     for s in range(4):
         assert sorted(r.slot for r in found if r.shard == s) == list(range(sum(r.shard == s for r in found)))
-    write_affected(docs, placed, str(tmp_path / "new"))
     written = spark.read.parquet(str(tmp_path / "new")).collect()
-    assert {(r.doc_id, r.text, r.shard) for r in written} == {
-        (r.doc_id, dict((i, t) for i, t, _ in rows)[r.doc_id], r.shard) for r in found}
-    assert reshard(docs.limit(0), "file", 4).count() == 0
+    places = {r.doc_id: (r.text, r.shard, r.slot) for r in found}
+    assert all(places[r.doc_id] == (r.text, r.shard, r.slot) for r in written)
+    assert {r.doc_id for r in found if r.moved} <= {r.doc_id for r in written}
+    assert move_documents(docs.limit(0), str(tmp_path / "none"), 4).count() == 0
 
 
 def test_equal_shards_are_stored(spark, tmp_path):
