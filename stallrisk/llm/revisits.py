@@ -25,7 +25,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The search keeps the latest response of each page and day, so that a page with most of
     the captures is spread over its days. Revisits without a URL or time are 'missing'.
-    Of responses at one instant the largest record_id counts; repeated rows are all resolved.
+    Missing headers count as none. Of responses at one instant the largest record_id counts; repeated rows are all resolved.
     """
     response = F.when(F.col("kind") == "response", F.struct(
         "captured_at", "record_id", "etag", "last_modified", "payload_digest",
@@ -45,9 +45,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         both_times, F.col("last_modified") == F.col("earlier.last_modified"))
     outcome = (F.when(F.col("earlier").isNull(), "missing").when(same.isNull(), "unverified")
                .when(same, "resolved").otherwise("changed"))
-    kept = F.map_from_entries("earlier.headers")
-    fresh = F.map_filter(F.coalesce("headers", F.map_from_arrays(F.array(), F.array()).cast("map<string,string>")),
-                         lambda name, _: name.isin(*UPDATABLE))
+    none = F.map_from_arrays(F.array(), F.array()).cast("map<string,string>")
+    kept = F.coalesce(F.map_from_entries("earlier.headers"), none)
+    fresh = F.map_filter(F.coalesce("headers", none), lambda name, _: name.isin(*UPDATABLE))
     merged = F.map_concat(F.map_filter(kept, lambda name, _: ~F.array_contains(F.map_keys(fresh), name)), fresh)
     resolved = F.col("outcome") == "resolved"
     return (found.select(*lost.columns).union(lost).where("kind = 'revisit'").withColumn("outcome", outcome)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallrisk.functions.joins import join_small
 from stallrisk.llm.components import connected_components
-from stallrisk.llm.urls import host, path, plain_url, resolved
+from stallrisk.llm.urls import host, path, plain_url, resolved, unescaped
 from stallrisk.session import cut_lineage
 
 #: (verdict, host, path): a rule fits its host and all subdomains, and paths that start so.
@@ -25,7 +25,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     that it names and to where it sends readers on, and from all of these to their plain forms."""
     named = F.array(*[F.regexp_extract("html", p, 1) for p in (_CANONICAL, _REFRESH)])
     targets = (pages.select("url", F.explode(named).alias("link")).where("link <> ''")
-               .select(F.col("url").alias("a"), resolved(F.col("link"), F.col("url")).alias("b")))
+               .select(F.col("url").alias("a"), resolved(unescaped(F.col("link")), F.col("url")).alias("b")))
     plain = lambda urls, c: urls.select(F.col(c).alias("a"), plain_url(F.col(c)).alias("b"))
     return plain(pages, "url").union(targets).union(plain(targets, "b")).where("a IS NOT NULL AND b <> ''")
 

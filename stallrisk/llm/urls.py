@@ -10,6 +10,26 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Query parameters that name where a reader came from, not what is read.
 _TRACKING = r"^(utm_[a-z]+|ref|fbclid|gclid|sessionid)="
 
+#: Named character references that HTML needs inside an attribute.
+_NAMED = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+
+
+def unescaped(text: Column) -> Column:
+    """The text of an HTML attribute, its numeric and most common named character references
+    decoded once. Others, and numbers of no character, stay as they are."""
+    def character(part: Column) -> Column:
+        code = (F.when(part.rlike("^&#[0-9]{1,7};$"), F.regexp_extract(part, "([0-9]+)", 1).cast("long"))
+                .when(part.rlike("^&#[xX][0-9a-fA-F]{1,6};$"),
+                      F.conv(F.regexp_extract(part, "[xX]([0-9a-fA-F]+)", 1), 16, 10).cast("long")))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        found = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        for name, meant in _NAMED.items():
+            found = F.coalesce(found, F.when(part == name, F.lit(meant)))
+        return F.coalesce(found, part)
+
+    parts = F.regexp_extract_all(text, F.lit("(&#?[A-Za-z0-9]{1,8};|&|[^&]+)"), 1)
+    return F.when(F.instr(text, "&") > 0, F.array_join(F.transform(parts, character), "")).otherwise(text)
+
 
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, group), F.lit(""))

@@ -22,7 +22,7 @@ from stallrisk.llm.resharding import move_documents, solve_transfers, with_place
 from stallrisk.llm.revisits import resolve_revisits
 from stallrisk.llm.simhash import link_shards, near_duplicate_groups, near_links, simhash
 from stallrisk.llm.url_rules import judge_urls, page_links
-from stallrisk.llm.urls import resolved
+from stallrisk.llm.urls import resolved, unescaped
 
 rng = random.Random(5)
 VOCABULARY = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(300)]
@@ -296,6 +296,58 @@ def test_relative_links_stay_on_their_host(spark):
     assert {r.link: r.full for r in rows.select("link", resolved(F.col("link"), F.col("base")).alias("full")).collect()} == links
 
 
+def test_links_with_character_references(spark):
+    texts = ["http://b.com/p?a=1&amp;b=2", "&#38;&#x1F600;&#XE9;", "a&b;&amp;lt;&", "&#xD800;&#0;&#9999999;", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(unescaped(F.col("t")).alias("t")).collect()
+    assert [r.t for r in rows] == ["http://b.com/p?a=1&b=2", "&\U0001F600\u00e9", "a&b;&lt;&", texts[3], "", None]
+    pages = spark.createDataFrame([
+        (1, "http://a.net/x", '<link rel="canonical" href="http://b.com/p?a=1&amp;b=2">'),
+        (2, "http://b.com/p?a=1&b=2", "")], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, page_links(pages)).collect()} == {1: "block", 2: "block"}
+
+
+def test_verdicts_of_random_links(spark):
+    """Pages that any links connect, followed link by link."""
+    hosts = ["a.net", "b.org/fr", "c.com", "d.com", "example.com/de", "example.net/en", "e.io"]
+    urls = [f"http://{h}/{i}" for i, h in enumerate(hosts * 12)]
+    pairs = [(rng.choice(urls), rng.choice(urls)) for _ in range(45)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    group = groups_of(pairs, urls)
+    own = {u: "block" if "a.net" in u or "/de/" in u else "allow" if "/fr/" in u or "/en/" in u else None for u in urls}
+    passed = {}
+    for u in urls:
+        passed.setdefault(group[u], set()).add(own[u])
+    want = {i: own[u] or ("block" if "block" in passed[group[u]] and "allow" not in passed[group[u]] else "allow")
+            for i, u in enumerate(urls)}
+    found = judge_urls(pages, spark.createDataFrame(pairs, "a string, b string")).collect()
+    assert {r.page_id: r.verdict for r in found} == want
+
+
+def test_random_revisits(spark):
+    """Against a search through all earlier captures of the page. Made-up captures."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, f"http://a.com/{rng.randrange(4)}", start + dt.timedelta(hours=rng.randrange(200)),
+             rng.choice(["response", "revisit"]), rng.choice(["t1", "t2", None]), None,
+             rng.choice([None, {}, {"date": str(i), "server": str(i)}]), f"p{i}") for i in range(300)]
+    records = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, etag string, "
+                                          "last_modified timestamp, headers map<string,string>, payload_digest string")
+    want = {}
+    for i, url, at, kind, tag, _, headers, _ in rows:
+        if kind == "revisit":
+            before = max((r for r in rows if r[1] == url and r[3] == "response" and r[2] < at),
+                         key=lambda r: (r[2], r[0]), default=None)
+            if before is None:
+                want[i] = (None, "missing", None)
+            elif tag is None or before[4] is None:
+                want[i] = (before[0], "unverified", None)
+            elif tag != before[4]:
+                want[i] = (before[0], "changed", None)
+            else:
+                dated = {k: v for k, v in (headers or {}).items() if k == "date"}
+                want[i] = (before[0], "resolved", {**(before[6] or {}), **dated})
+    assert {r.record_id: (r.refers_to, r.outcome, r.headers) for r in resolve_revisits(records).collect()} == want
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     day = lambda n, h=0: dt.datetime(2024, 1, 1 + n, h)
     url = "http://a.com/p"
