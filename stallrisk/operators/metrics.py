@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
+from ..functions.quantiles import exact_quantiles
 from ..functions.ranking import row_number_by_bucket, running_total_by_bucket
 
 CLASS_NAMES = {0: recipe.HIGH, 1: recipe.LOW}
@@ -164,9 +165,8 @@ def probability_histogram(df: DataFrame, by=BY) -> DataFrame:
     (the smaller of Sturges and Freedman-Diaconis; Sturges when the IQR is 0)."""
     keys = [*by, "label"]
     data = labelled(df)
-    q = F.percentile("p1", F.array(F.lit(0.25), F.lit(0.75)))
-    stats = data.groupBy(*keys).agg(F.count("*").alias("n"), F.min("p1").alias("lo"),
-                                    F.max("p1").alias("hi"), q.alias("_q"))
+    stats = data.groupBy(*keys).agg(F.count("*").alias("n"), F.min("p1").alias("lo"), F.max("p1").alias("hi")).join(
+        exact_quantiles(data, keys, "p1", [0.25, 0.75]).withColumnRenamed("quantiles", "_q"), keys)
     span = F.col("hi") - F.col("lo")
     iqr = F.col("_q")[1] - F.col("_q")[0]
     sturges = span / (F.log2(F.col("n")) + 1)
