@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.joins import join_small
 from ..operators import prepare
 from ..session import cut_lineage, table_path
-from ..sources import uploads
-from ..sources.sinks import publish
+from ..sources import column_types, uploads
+from ..sources.sinks import publish, published
 from ..sources.tables import read_table
 
 
@@ -61,6 +61,20 @@ def prepare_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return prepared.select("record_id.*", *[c for c in prepared.columns if c not in ("record_id", "municipality_code")])
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of each CSV upload, stored for ``typed_upload``."""
+    return publish(column_types.infer_column_types(_uploads(spark, data_dir)),
+                   table_path(spark, "upload_column_types", data_dir))
+
+
+def typed_upload(spark: SparkSession, data_dir: str, file_id: int) -> DataFrame:
+    """One CSV upload with typed columns. Types are those that ``infer_column_types`` stored
+    last; if it never ran, it runs now."""
+    types = published(spark, table_path(spark, "upload_column_types", data_dir))
+    lines = _uploads(spark, data_dir).where(F.col("file_id") == file_id)
+    return column_types.typed_records(uploads.parsed_records(lines), types or infer_column_types(spark, data_dir), file_id)
+
+
 def malformed_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined records whose field count differs from the header's."""
     return uploads.malformed_upload_records(_uploads(spark, data_dir))

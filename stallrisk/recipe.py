@@ -97,5 +97,8 @@ UPLOAD_COLUMNS = ["record_no", *ANSWER_COLUMNS]
 # Columns a file must carry to be usable as training input.
 TRAINING_COLUMNS = ["gender", "age", "senior", "nationality", "product", "disability",
                     "conflict_victim", "indigenous", "lgbtiq", "association"]
+# Field texts that mean a missing value when column types are found, beside the empty text.
+MISSING_TEXTS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "-NaN", "-nan",
+                 "NaN", "nan", "<NA>", "N/A", "n/a", "NA", "NULL", "null", "None"]
 # Field separators tried on an uploaded header, in order of preference.
 SEPARATORS = [",", ";", "\t"]

@@ -212,7 +212,8 @@ def require_columns(uploads: DataFrame, required=recipe.TRAINING_COLUMNS) -> Dat
             .where(F.size("missing") > 0))
 
 
-def _data_records(uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def data_records(uploads: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Records with any text, without the header's."""
     recs = parsed_records(uploads) if records is None else records
     return recs.where((F.col("line_no") > 1) & (F.col("text") != ""))
 
@@ -221,7 +222,7 @@ def malformed_upload_records(uploads: DataFrame, records: DataFrame | None = Non
                              ) -> DataFrame:
     """Records of CSV files whose field count differs from the header's.
     ``records`` may pass ``parsed_records(uploads)`` computed once elsewhere."""
-    recs = _data_records(uploads, records)
+    recs = data_records(uploads, records)
     return recs.where(F.col("n_fields") != F.col("header_fields")).select(
         "file_id", "line_no", "n_fields", F.col("header_fields").alias("expected"),
         F.col("text").alias("raw"))
@@ -231,7 +232,7 @@ def ingest_survey_files(uploads: DataFrame, records: DataFrame | None = None) ->
     """Registry rows (text as in the file, empty as null) from the CSV files'
     well-formed records. ``records`` may pass ``parsed_records(uploads)``."""
     csv = uploads.where(is_csv(F.col("file_name")))
-    recs = _data_records(csv, records).where(F.col("n_fields") == F.col("header_fields"))
+    recs = data_records(csv, records).where(F.col("n_fields") == F.col("header_fields"))
     files = csv.groupBy("file_id").agg(F.any_value("municipality_code").alias("municipality_code"))
     pos = _header_positions(csv)
     joined = recs.join(pos, "file_id", "left").join(files, "file_id")
@@ -250,7 +251,8 @@ def csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Large files are read in parts by several tasks; lines are numbered by part and place.
     """
-    files = spark.read.option("pathGlobFilter", "*.csv").text(folder)
+    # A lone carriage return belongs to its field, so only a line feed ends a line.
+    files = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder)
     if not files.inputFiles():
         raise FileNotFoundError(f"no .csv file in {folder}")
     lines = cut_lineage(files.select(
