@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def _bucket_offsets(df: DataFrame, partition_cols: Sequence[str], bucket_col: str,
                     value: Column, how: str) -> DataFrame:
@@ -63,6 +65,20 @@ def running_total_by_bucket(df: DataFrame, partition_cols: Sequence[str], bucket
             .withColumn(out, total).drop("_offset"))
 
 
+def ordered_positions(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """``df`` sorted by ``order``, with each row's 1-based place in ``out``.
+
+    The sort deals rows in ranges. Rows are numbered inside their range, and the sizes of
+    the ranges before it, one row for each, are added. The result keeps the order.
+    """
+    rows = cut_lineage(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    split = rows.withColumn("_range", F.shiftright("_at", 33))  # the partition's number
+    offsets = _bucket_offsets(split, [], "_range", F.lit(1), "sum")
+    return split.join(F.broadcast(offsets), "_range").withColumn(
+        out, F.col("_at").bitwiseAND((1 << 33) - 1) + 1 + F.coalesce("_offset", F.lit(0))).drop(
+        "_at", "_range", "_offset")
+
+
 def hex_bucket(hex_col: Column, digits: int = 4) -> Column:
     """Bucket from the first ``digits`` hex characters: monotone in the hex text."""
     return F.conv(F.substring(hex_col, 1, digits), 16, 10).cast("long")

@@ -70,6 +70,16 @@ def month_ordinal(c: str | Column) -> Column:
     return F.coalesce(F.array_position(months, col_of(c)).cast("int"), F.lit(0))
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / 86400).cast("int"))
+
+
+def utc_month(c: str | Column) -> Column:
+    """The UTC month of an instant as 'yyyy-MM'."""
+    return F.substring(utc_date(c).cast("string"), 1, 7)
+
+
 def md5_hex(prefix: str, c: str | Column) -> Column:
     """Lower-case hex MD5 of ``prefix`` followed by the decimal text of ``c``."""
     return F.md5(F.concat(F.lit(prefix), col_of(c).cast("string")))

@@ -14,7 +14,7 @@ def approx_distinct_records(survey: DataFrame, rsd: float = 0.01, exact_below: i
                             ) -> DataFrame:
     """HyperLogLog estimate of distinct record_id per municipality, plus a national
     row (municipality_code null). Groups whose estimate is small are recounted
-    exactly, so small municipalities are exact."""
+    exactly. A small nation has only small municipalities, so their records give its count."""
     est = survey.rollup("municipality_code").agg(
         F.approx_count_distinct("record_id", rsd).alias("estimate"),
         F.grouping_id().alias("_gid"))
@@ -22,9 +22,10 @@ def approx_distinct_records(survey: DataFrame, rsd: float = 0.01, exact_below: i
         "municipality_code")
     exact = (survey.join(F.broadcast(small), "municipality_code")
              .select("municipality_code", "record_id").distinct()
-             .groupBy("municipality_code").agg(F.count("*").alias("_exact")))
+             .rollup("municipality_code").agg(F.count_distinct("record_id").alias("_exact"),
+                                              F.grouping_id().alias("_level")))
     return (est.join(exact, est["municipality_code"].eqNullSafe(exact["municipality_code"])
-                     & (est["_gid"] == 0), "left")
+                     & (est["_gid"] == exact["_level"]) & (est["estimate"] < exact_below), "left")
             .select(est["municipality_code"],
                     F.coalesce("_exact", "estimate").cast("long").alias("estimate")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import recipe
-from ..functions.text import parse_flag, strip_ws
+from ..functions.text import parse_flag, strip_ws, utc_month
 
 LOG_COLUMNS = ["logged_at", "request_id", "model_id", "gender", "age", "senior", "disability",
                "conflict_victim", "indigenous", "lgbtiq", "association", "product",
@@ -33,7 +33,7 @@ def prediction_log_normalize(log: DataFrame) -> DataFrame:
         canonical_level("risk_level").alias("level"), "age",
         F.when(age.rlike("^[0-9]+$"), age.try_cast("int")).alias("age_int"),
         *[parse_flag(c).alias(f"{c}_flag") for c in LOG_FLAGS],
-        (F.col("migrant") == "1").cast("int").alias("migrant_flag"), "prob_vulnerable", "copies")
+        F.col("migrant").eqNullSafe("1").cast("int").alias("migrant_flag"), "prob_vulnerable", "copies")
 
 
 def prediction_log_disagreement(normalized: DataFrame, median_score: Column) -> DataFrame:
@@ -52,7 +52,7 @@ def prediction_log_disagreement(normalized: DataFrame, median_score: Column) ->
 def prediction_drift_monthly(log: DataFrame) -> DataFrame:
     """Share of high-risk labels and mean logged probability per UTC month."""
     level = canonical_level("risk_level")
-    return log.groupBy(F.date_format("logged_at", "yyyy-MM").alias("month")).agg(
+    return log.groupBy(utc_month("logged_at").alias("month")).agg(
         F.count("*").alias("n"), F.count(level).alias("n_labelled"),
         F.count_if(level == recipe.HIGH).alias("_n_alto"),
         F.avg("prob_vulnerable").alias("mean_prob"),

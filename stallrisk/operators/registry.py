@@ -8,10 +8,13 @@ aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
+from ..functions.text import utc_month
 
 _NON_KEY = [c for c in recipe.SURVEY_COLUMNS if c != "record_id"]
 REGISTRY_COLUMNS = [*recipe.SURVEY_COLUMNS, "versions", "first_loaded_at"]
@@ -52,9 +55,13 @@ def current_registry(survey: DataFrame, columns=None, with_history: bool = True)
 
 def registry_as_of(survey: DataFrame, as_of) -> DataFrame:
     """The registry as it stood at ``as_of``: latest version per record among rows
-    loaded by then. The timestamp filter is pushed into the Parquet scan."""
+    loaded by then. The timestamp filter is pushed into the Parquet scan. Text without
+    a time zone is UTC."""
+    if isinstance(as_of, str):
+        as_of = dt.datetime.fromisoformat(as_of)
+        as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
     loaded = survey.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp"))
-    return current_registry(loaded).select(*recipe.SURVEY_COLUMNS)
+    return current_registry(loaded, with_history=False).select(*recipe.SURVEY_COLUMNS)
 
 
 def _unmerged(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -203,7 +210,7 @@ def correction_lag_report(survey: DataFrame) -> DataFrame:
 
 def monthly_loads(survey: DataFrame) -> DataFrame:
     """Rows, distinct records, new records and corrections per UTC month of loading."""
-    pairs = _batch_versions(survey).withColumn("month", F.date_format("loaded_at", "yyyy-MM"))
+    pairs = _batch_versions(survey).withColumn("month", utc_month("loaded_at"))
     per_record = pairs.groupBy("month", "record_id").agg(
         F.sum("rows").alias("rows"),
         F.max(F.col("is_first").cast("int")).alias("new"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
-from ..functions.text import INTEGER_PATTERN, map_values, norm_text, parse_decimal, strip_ws
+from ..functions.text import INTEGER_PATTERN, map_values, norm_text, parse_decimal, strip_ws, utc_date
 from ..sources.bundles import active_model_id, load_model, model_catalog
 from ..sources.sinks import read_or_none
 from .prepare import gender_expr
@@ -310,7 +310,7 @@ class PredictionLogSink:
 
 def request_error_summary(scored: DataFrame) -> DataFrame:
     """Invalid requests per UTC day, channel and error, with their share of the day's."""
-    counts = scored.groupBy(F.to_date("received_at").alias("day"), "channel", "error").agg(
+    counts = scored.groupBy(utc_date("received_at").alias("day"), "channel", "error").agg(
         F.count("*").alias("n"))
     w = Window.partitionBy("day", "channel")
     return (counts.withColumn("share", F.col("n") / F.sum("n").over(w))
@@ -323,7 +323,7 @@ def late_request_report(requests: DataFrame) -> DataFrame:
         F.min_by(F.struct("received_at", "channel"), "ingested_at").alias("_f"),
         F.min("ingested_at").alias("first_ingested"), F.count("*").alias("copies"))
     lag = (F.unix_micros("first_ingested") - F.unix_micros("_f.received_at")) / F.lit(1e6)
-    return per_request.select(F.to_date("_f.received_at").alias("day"),
+    return per_request.select(utc_date("_f.received_at").alias("day"),
                               F.col("_f.channel").alias("channel"), lag.alias("lag"),
                               "copies").groupBy("day", "channel").agg(
         F.count("*").alias("requests"), F.count_if(F.col("lag") > 3600).alias("late"),

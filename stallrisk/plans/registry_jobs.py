@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, prepare, profile, registry, rollups
+from ..operators import features, level_history, prepare, profile, registry, rollups
 from ..session import table_path
 from ..sources.sinks import publish
 from ..sources.tables import read_table
@@ -169,6 +169,11 @@ def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.record_version_history(survey(spark, data_dir))
 
 
+def risk_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trader's risk level changed, and from which to which."""
+    return level_history.risk_level_history(survey(spark, data_dir))
+
+
 def correction_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections per municipality and how late they came."""
     return registry.correction_lag_report(survey(spark, data_dir))

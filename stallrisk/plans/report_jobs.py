@@ -3,6 +3,8 @@ registry, and approximate aggregates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +74,16 @@ def search_registry(spark: SparkSession, data_dir: str, q: str = "") -> DataFram
     return browse.search_rows(display_registry(spark, data_dir), q).select("record_id")
 
 
-def browse_registry(spark: SparkSession, data_dir: str, q: str = "", sort: str = "record_id",
+def sorted_registry(spark: SparkSession, data_dir: str, sort: Sequence[tuple[str, bool]] = (
+        ("municipality_code", False), ("filing_month", True), ("product", False))) -> DataFrame:
+    """The whole registry in the order of several (column, descending) pairs, stored in this
+    order. Any page is a range of ``position``, which opens only the files that hold it."""
+    return publish(browse.sorted_rows(display_registry(spark, data_dir), sort),
+                   table_path(spark, "sorted_registry", data_dir))
+
+
+def browse_registry(spark: SparkSession, data_dir: str, q: str = "",
+                    sort: str | Sequence[tuple[str, bool]] = "record_id",
                     descending: bool = False, page: int = 1, size: int = 10) -> DataFrame:
     """One page of the registry as shown for browsing."""
     return browse.browse(display_registry(spark, data_dir), q, sort, descending, page, size)
@@ -208,6 +219,14 @@ CLEAN_FOR_DISPLAY_SQL = _DISPLAY_SQL
 
 SEARCH_REGISTRY_SQL = f"SELECT record_id FROM ({_DISPLAY_SQL})"
 
+_MONTHS = ", ".join(f"'{m}'" for m in registry_jobs.registry.recipe.MONTHS)
+
+SORTED_REGISTRY_SQL = f"""
+SELECT row_number() OVER (ORDER BY municipality_code,
+    coalesce(list_position([{_MONTHS}], filing_month), 0) DESC, product, record_id) AS position, *
+FROM ({_DISPLAY_SQL})
+"""
+
 BROWSE_REGISTRY_SQL = f"""
 WITH d AS ({_DISPLAY_SQL})
 SELECT CAST(row_number() OVER (ORDER BY record_id) AS BIGINT) AS position, record_id,

@@ -19,6 +19,7 @@ CASES = [
     ("clean_for_display", jobs.CLEAN_FOR_DISPLAY_SQL),
     ("search_registry", jobs.SEARCH_REGISTRY_SQL),
     ("browse_registry", jobs.BROWSE_REGISTRY_SQL),
+    ("sorted_registry", jobs.SORTED_REGISTRY_SQL),
 ]
 
 
