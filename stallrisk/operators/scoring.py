@@ -7,6 +7,8 @@ action rules, so the same expressions serve a batch table and a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,15 +57,16 @@ def _age_int(age: Column) -> Column:
     return F.when(age.rlike(INTEGER_PATTERN), strip_ws(age).try_cast("int"))
 
 
-def parse_requests(requests: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Typed form fields and the validation error of each distinct request."""
+def parse_requests(requests: DataFrame, deduplicate: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed form fields and the validation error of each distinct request, and the
+    ``carry`` columns as they are."""
     src = first_copies(requests) if deduplicate else requests
     err = request_error()
     return src.select(
         "request_id", err.alias("error"), "gender",
         F.when(err.isNull(), _age_int(F.col("age"))).alias("age"),
         "nationality", "product",
-        *[F.col(c).isNotNull().cast("int").alias(c) for c in recipe.FORM_CHECKBOXES])
+        *[F.col(c).isNotNull().cast("int").alias(c) for c in recipe.FORM_CHECKBOXES], *carry)
 
 
 def _key(c: str) -> Column:

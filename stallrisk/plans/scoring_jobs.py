@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import recipe
-from ..operators import metrics, scoring
+from ..operators import drift, metrics, scoring
 from ..session import cut_lineage, table_path
 from ..sources.sinks import publish
 from ..sources.bundles import read_bundle
@@ -52,6 +52,12 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's requests differ from the registry, answer by answer."""
+    parsed = scoring.parse_requests(_requests(spark, data_dir), carry=["received_at"]).where("error IS NULL")
+    return drift.request_drift(parsed, registry_jobs.prepared(spark, data_dir))
+
+
 def encode_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of valid requests under their model."""
     return scoring.encode_request_features(_requests(spark, data_dir), *_models(spark, data_dir))
