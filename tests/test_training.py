@@ -194,3 +194,15 @@ def test_neighbours_of_many_distinct_vectors(spark, search):
         d = np.round(np.hypot(*(at - at[i]).T), 10)
         want = [(d[j], j) for j in np.lexsort((np.arange(len(d)), d)) if j != i][:5]
         assert [got[i][r][1] for r in range(1, 6)] == [j for _, j in want]
+
+
+
+def test_searches_for_many_neighbour_cells_are_not_broadcast(spark, monkeypatch):
+    from stallrisk.operators import sampling
+
+    monkeypatch.setattr(sampling, "BROADCAST_ROWS", 100)
+    points = spark.range(20).selectExpr("id _vid", "array(double(id)) _vec", "6L _want", "1L _cnt", "array(id) _ids")
+    monkeypatch.setattr(sampling, "euclidean", lambda a, b: a[0] - b[0])
+    for offsets, join in (([(0,)], "BroadcastHashJoin"), ([(i,) for i in range(10)], "SortMergeJoin")):
+        pairs = sampling._meet(points, 20, points, points["_vec"], offsets)
+        assert f"{join} [" in pairs._jdf.queryExecution().toString()
