@@ -206,3 +206,13 @@ def test_searches_for_many_neighbour_cells_are_not_broadcast(spark, monkeypatch)
     for offsets, join in (([(0,)], "BroadcastHashJoin"), ([(i,) for i in range(10)], "SortMergeJoin")):
         pairs = sampling._meet(points, 20, points, points["_vec"], offsets)
         assert f"{join} [" in pairs._jdf.queryExecution().toString()
+
+
+
+def test_draws_are_not_broadcast(spark):
+    """They are as many as the rows that the smaller class lacks."""
+    from stallrisk.operators import sampling
+
+    train = _people(spark, [(i, i, 0, int(i > 9)) for i in range(50)])
+    plan = sampling.smote(train, sampling.minority_knn(train))._jdf.queryExecution().toString()
+    assert "SortMergeJoin [_idx" in plan and "BroadcastHashJoin [_idx" not in plan
