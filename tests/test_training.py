@@ -216,3 +216,15 @@ def test_draws_are_not_broadcast(spark):
     train = _people(spark, [(i, i, 0, int(i > 9)) for i in range(50)])
     plan = sampling.smote(train, sampling.minority_knn(train))._jdf.queryExecution().toString()
     assert "SortMergeJoin [_idx" in plan and "BroadcastHashJoin [_idx" not in plan
+
+
+
+def test_buckets_are_searched_without_comparing_all_pairs(spark, monkeypatch):
+    from pyspark.ml.feature import BucketedRandomProjectionLSHModel
+
+    from stallrisk.operators import sampling
+
+    monkeypatch.delattr(BucketedRandomProjectionLSHModel.__mro__[1], "approxSimilarityJoin")
+    train = _people(spark, [(i, i / 100, i % 3, int(i > 99)) for i in range(300)])
+    got = sampling.approx_minority_knn(train).where("record_id = 50").orderBy("rank").collect()
+    assert [r.neighbor_id for r in got] == [47, 53, 44, 56, 41]
