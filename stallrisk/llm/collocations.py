@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallrisk.llm.frames import stored
 from stallrisk.llm.words import blocks, byte_hashes, mix, utf8_texts
+from stallrisk.session import stored
 
 #: Longest phrase, in words; chunks overlap by one word less.
 LONGEST = 4

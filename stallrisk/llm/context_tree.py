@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from stallrisk.functions.joins import join_small
 from stallrisk.functions.ranking import running_total_by_bucket
-from stallrisk.llm.frames import stored, whole_groups
+from stallrisk.llm.frames import whole_groups
 from stallrisk.llm.words import TextBlock, blocks, utf8_texts
-from stallrisk.session import cut_lineage
+from stallrisk.session import cut_lineage, stored
 
 DEPTH = 5
 #: UTF-8 bytes of text that are scored together.

@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallrisk.session import work_path
-
 _REST = "_rest_of_row"
 
 
@@ -46,11 +44,3 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             held.append(batch.slice(new))
     if held:
         yield pa.Table.from_batches(held)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the shared storage and read again. For large
-    intermediate tables: Parquet takes a fraction of the space of a checkpoint."""
-    path = work_path(df.sparkSession, "intermediate", name, unique=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from stallrisk.functions.joins import join_small
 from stallrisk.functions.ranking import running_total_by_bucket
-from stallrisk.llm.frames import stored
+from stallrisk.session import stored
 
 #: A document above this part of a shard is placed by itself; there are at most
 #: HEAVY * shards of them.

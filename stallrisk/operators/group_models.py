@@ -63,7 +63,7 @@ def train_group_models(prepared: DataFrame, by: str, candidates=None) -> GroupMo
     split = cut_lineage(sampling.stratified_split(
         encode_within_groups(prepared, dictionary, scaling, by), label="label", by=[by]))
     train, test = (split.where(F.col("split") == s).drop("split") for s in ("train", "test"))
-    resampled = cut_lineage(sampling.smote(train, sampling.minority_knn(train, by=by), by=by))
+    resampled = cut_lineage(sampling.smote(train, sampling.neighbour_lists(train, by=by), by=by))
     classes = [F.count_if(F.col("label") == k) for k in (0, 1)]
     sizes = cut_lineage(resampled.groupBy(by).agg(
         F.count_if("synthetic").alias("n_synthetic"), (F.least(*classes) >= recipe.FOLDS).alias("trained")))
