@@ -26,25 +26,36 @@ _OVERLAP = LONGEST - 1
 _SET_BITS = 1 << 27
 _CHUNKS = "lang string, chunk binary, ends boolean, n long"
 
-_KIND = np.zeros(256, np.uint8)  # 0: part of a word, 1: blank, 2: ends a piece
-_KIND[[0x20, 0x09]] = 1
-_KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
+_BLANK, _BREAK = b" \n"
+#: Lower-cases A-Z and leaves one kind of blank and one end of a piece.
+_PLAIN = bytes.maketrans(b"\t.,;:!?\v\f\r", b" " + b"\n" * 9).lower()
+#: Words that are hashed at once, so that their sums stay in a processor's cache.
+_HASHED = 1 << 14
+
+
+def plain(text: bytes) -> bytes:
+    """``text`` in lower case, with a single space between any two words of a piece."""
+    text = text.translate(_PLAIN)
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
 
 
 class Pieces:
-    """The words of some texts as ranges of bytes, and where phrases may go on: ``joined[i]`` says
+    """The words of some ``plain`` texts as ranges of bytes, and where phrases may go on: ``joined[i]`` says
     that word i + 1 follows word i in the same piece of the same text."""
 
     def __init__(self, texts: list[bytes]):
-        self.data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)  # a line break parts two texts
-        kind = _KIND[self.data]
-        edges = np.diff((kind == 0).view(np.int8), prepend=0, append=0)
-        self.start, self.end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        breaks = np.concatenate([[0], np.cumsum(kind == 2)])
-        self.joined = breaks[self.start[1:]] == breaks[self.end[:-1]]
-        bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        self.first_word = np.searchsorted(self.start, bounds)
-        self.hashes = byte_hashes(self.data, self.start, self.end)
+        self.data = np.frombuffer(b"\n".join([b"", *texts, b""]), np.uint8)  # a line break parts two texts
+        inside = (self.data != _BLANK) & (self.data != _BREAK)
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.start, self.end = edges[::2].copy(), edges[1::2].copy()
+        self.joined = (self.start[1:] == self.end[:-1] + 1) & (self.data[self.end[:-1]] == _BLANK)
+        self.first_word = np.searchsorted(self.start, np.cumsum([1, *(len(t) + 1 for t in texts)]))
+        self.hashes = np.zeros(len(self.start), np.uint64)
+        for i in range(0, len(self.start), _HASHED):
+            start, end = self.start[i:i + _HASHED], self.end[i:i + _HASHED]
+            self.hashes[i:i + _HASHED] = byte_hashes(self.data[start[0]:end[-1]], start - start[0], end - start[0])
 
     def phrase_starts(self, length: int) -> np.ndarray:
         """Whether a phrase of ``length`` words begins at each word."""
@@ -67,13 +78,13 @@ def _add_up(lang: list, chunk: list, ends: list) -> pa.RecordBatch:
 
 
 def parse_chunks(docs: DataFrame, text: str = "text", group: str = "lang", spacing: int = 32) -> DataFrame:
-    """The distinct chunks of each group's texts, lower-cased (A-Z), with the number ``n`` of their
+    """The distinct chunks of each group's texts, made ``plain``, with the number ``n`` of their
     occurrences; ``ends`` marks those that end a text, where every phrase counts. One place in
     ``spacing`` ends a chunk."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups, done = batch.column(0).to_pylist(), 0
-            texts = [t.lower() for t in utf8_texts(batch.column(1))]  # only A-Z: these are bytes
+            texts = [plain(t) for t in utf8_texts(batch.column(1))]
             for block in blocks(texts, 4 << 20):
                 found = Pieces(block)
                 three = _pairs(_pairs(found.hashes)) if len(found.hashes) > 2 else np.zeros(0, np.uint64)
@@ -99,36 +110,43 @@ def parse_chunks(docs: DataFrame, text: str = "text", group: str = "lang", spaci
 
 
 class Weighted:
-    """A block of distinct chunks: their words, and how often each phrase beginning there counts."""
+    """A block of distinct ``plain`` chunks: their words, and how often each phrase beginning there counts."""
 
-    def __init__(self, lang: list[str], chunks: list[bytes], ends: np.ndarray, n: np.ndarray):
+    def __init__(self, lang: pa.Array, chunks: list[bytes], ends: np.ndarray, n: np.ndarray):
         self.pieces, self.lang = Pieces(chunks), lang
         first, last = self.pieces.first_word[:-1], self.pieces.first_word[1:]
         of = np.repeat(np.arange(len(chunks)), last - first)
         begins_next = np.arange(len(of)) >= np.where(ends, last, last - _OVERLAP)[of]
         self.weight, self.chunk = np.where(begins_next, 0, n[of]), of
-        names = {name: np.uint64(hash_of_name(name)) for name in set(lang)}
-        self.hashes = mix(self.pieces.hashes + np.array([names[name] for name in lang], np.uint64)[of])
+        names = lang.dictionary_encode()
+        salts = np.array([hash_of_name(name) for name in names.dictionary.to_pylist()], np.uint64)
+        self.hashes = mix(self.pieces.hashes + salts[names.indices.to_numpy()][of])
 
     def totals(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys of the phrases that begin ``at`` some words, one such word and the
         total weight of each."""
         at = at[self.weight[at] > 0]
-        distinct, first, which = np.unique(keys[at], return_index=True, return_inverse=True)
+        order = np.argsort(keys[at])
+        at = at[order]
+        keys = keys[at]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
         # Whole numbers are added exactly, also above 2**53.
-        totals = np.zeros(len(distinct), np.int64)
-        np.add.at(totals, which, self.weight[at])
-        return distinct, at[first], totals
+        return keys[first], at[first], np.add.reduceat(self.weight[at], first) if len(first) else self.weight[:0]
 
     def phrases(self, at: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin at the given ones, joined by single spaces."""
-        raw = self.pieces.data.tobytes()
-        words = [[raw[a:b] for a, b in zip(self.pieces.start[at + i].tolist(), self.pieces.end[at + i].tolist())]
-                 for i in range(length)]
-        return pa.array(map(b" ".join, zip(*words)), pa.binary()).cast(pa.string())
+        found, places = [], []
+        for first in range(length):  # every ``length``-th phrase: these do not overlap, so Arrow can share the text
+            end = self.pieces.end[first + length - 1::length]
+            edges = np.column_stack([self.pieces.start[first::length][:len(end)], end]).astype(np.int32).ravel()
+            if len(edges):
+                spans = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.pieces.data))
+                places.append(np.flatnonzero(at % length == first))
+                found.append(spans.take(pa.array(at[places[-1]] // length * 2)))
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.concatenate(places)))) if found else pa.array([], pa.string())
 
     def langs(self, at: np.ndarray) -> pa.Array:
-        return pa.array([self.lang[i] for i in self.chunk[at].tolist()], pa.string())
+        return self.lang.take(pa.array(self.chunk[at]))
 
 
 def hash_of_name(name: str) -> int:
@@ -138,7 +156,7 @@ def hash_of_name(name: str) -> int:
 
 def _weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[Weighted]:
     for batch in batches:
-        lang, chunks = batch.column("lang").to_pylist(), batch.column("chunk").to_pylist()
+        lang, chunks = batch.column("lang"), batch.column("chunk").to_pylist()
         ends, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("ends", "n"))
         done = 0
         for block in blocks(chunks, 8 << 20):

@@ -56,6 +56,12 @@ def test_matches_plain_counting(spark, spacing, top):
     assert found == plain_collocations(rows, 30, top)
 
 
+def test_blanks_and_marks_do_not_part_equal_passages(spark):
+    rows = [("One two,three", "en"), ("one\t two;three", "en"), ("ONE  two!three", "en"), ("one two three", "en")]
+    chunks = collocations.parse_chunks(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted((bytes(r.chunk), r.n) for r in chunks.collect()) == [(b"one two\nthree", 3), (b"one two three", 1)]
+
+
 def test_no_texts(spark):
     assert mine_collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
