@@ -53,9 +53,10 @@ def _coded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     coded = [b" ".join(t.lower().split()) + END for t in texts]
     start = END * DEPTH
     data = np.frombuffer(b"".join(start + c for c in coded), np.uint8)
-    keys = np.zeros(len(data), np.uint64)
-    for back in range(DEPTH + 1):
-        keys[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
+    keys = data.astype(np.uint64)
+    for known in (1, 2, 4):  # twice as many bytes each time, from the key that ends before
+        keys[known:] |= keys[:-known] << np.uint64(8 * known)
+    keys &= np.uint64((1 << 8 * (DEPTH + 1)) - 1)
     of = np.repeat(np.arange(len(texts)), [DEPTH + len(c) for c in coded])
     first = np.cumsum([0, *[DEPTH + len(c) for c in coded]])[:-1]
     real = np.ones(len(data), bool)
@@ -75,10 +76,12 @@ def _counted(texts: list[bytes], trains: np.ndarray) -> tuple[np.ndarray, np.nda
         use = trains[done:done + len(part)]
         done += len(part)
         for found, of in (_coded(part), _word_keys(part)):
-            order = np.sort(found[use[of]])
-            first = np.flatnonzero(np.diff(order, prepend=~order[:1]))
-            keys += [order[first], np.unique(found[~use[of]])]
-            counts += [np.diff(first, append=len(order)), np.zeros(len(keys[-1]), np.int64)]
+            training = use[of]
+            for chosen, counted in ((found[training], 1), (found[~training], 0)):
+                order = np.sort(chosen)
+                first = np.flatnonzero(np.diff(order, prepend=~order[:1]))
+                keys.append(order[first])
+                counts.append(np.diff(first, append=len(order)) * counted)
     return _summed(np.concatenate(keys), np.concatenate(counts))
 
 
@@ -89,6 +92,29 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(values, first) if len(first) else values
 
 
+class ValuesByKey:
+    """The values of distinct keys. Most keys are found at the place that their hash names, the
+    others, which lost that place to another key, by bisection."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        bits = max(1, (4 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.at = np.zeros(1 << bits, np.int32)
+        self.at[self._place(self.keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key; all must be known."""
+        at = self.at[self._place(keys)]
+        lost = np.flatnonzero(self.keys[at] != keys)
+        at[lost] = np.searchsorted(self.keys, keys[lost])
+        return self.values[at]
+
+
 def _nodes(keys: np.ndarray, depth: int, bit: int) -> np.ndarray:
     """The tree node (context of ``depth`` bytes, first ``bit`` bits) of each key."""
     return (keys & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit)
@@ -269,15 +295,13 @@ def score_texts(docs: DataFrame, held_out: str, text: str = "text", block: Colum
         words.select("key", F.col("n").cast("double"), "blocks"))
 
     def score(block: pa.Table, values: pa.Table) -> pa.Table:
-        keys = values.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, value = keys[order], values.column("value").to_numpy()[order]
+        known = ValuesByKey(values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy())
         out: dict[str, list] = {c: [] for c in ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")}
         for part in blocks(utf8_texts(block.column("text"))):
             coded, of = _coded(part)
-            logs = np.bincount(of, value[np.searchsorted(keys, coded)], len(part))
+            logs = np.bincount(of, known.of(coded), len(part))
             used, word_of = _word_keys(part)
-            c = value[np.searchsorted(keys, used)]
+            c = known.of(used)
             out["n_tokens"].append(np.bincount(word_of, minlength=len(part)) + 1)
             out["n_known"].append(np.bincount(word_of, c > 0, len(part)).astype(np.int64) + int(ends > 0))
             out["base_score"].append(np.bincount(word_of, np.log10((c + 0.5) / unit), len(part))

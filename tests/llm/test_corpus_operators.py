@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stallrisk.llm import jobs
 from stallrisk.llm.components import connected_components
-from stallrisk.llm.context_tree import score_texts, stored_blocks
+from stallrisk.llm.context_tree import ValuesByKey, score_texts, stored_blocks
 from stallrisk.llm.mixing import mix_sources
 from stallrisk.llm.packing import SumOfSquares, pack, pack_documents
 from stallrisk.llm.resharding import move_documents, solve_transfers, with_places
@@ -147,6 +147,15 @@ def test_packed_ids_are_the_tokenizers(spark):
         assert bytes(held[i]) == np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("size", [1, 2, 5000])
+def test_values_are_found_whichever_key_has_the_place(size):
+    keys = np.random.default_rng(3).permutation(size).astype(np.uint64) ** np.uint64(5)
+    known = ValuesByKey(keys, np.arange(size))
+    assert size < 5000 or len(np.unique(known.at)) < size  # some keys share a place
+    assert (known.of(np.tile(keys, 2)) == np.tile(np.arange(size), 2)).all()
+    assert len(known.of(keys[:0])) == 0
+
+
 def test_context_tree_learns_and_stays_a_distribution(spark):
     rows = [(i, prose(80), i % 5 == 1) for i in range(300)] + [(900, None, False), (901, "", None), (902, "Zq9 é", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
