@@ -42,6 +42,12 @@ def test_split_orders_only_the_rows_beside_the_cut(spark):
     assert re.search(r"_edges#\d+\[0\]\._bucket = _bucket", window)  # nothing else is ordered
 
 
+def test_rows_far_from_the_cut_are_dropped_before_the_join(spark):
+    plan = sampling.stratified_split(_labelled(spark), label="label")._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Window"):].split("Join", 1)[1]
+    assert re.search(r"Filter .*conv\(substring\(md5\(.* IN \(\d+,\d+\)", below)
+
+
 def test_listed_neighbours_give_the_same_synthetic_rows(spark):
     train = _labelled(spark)
     rows = lambda knn: sorted((r.record_id, r.features, r.label, r.synthetic)
