@@ -48,6 +48,16 @@ def test_rows_far_from_the_cut_are_dropped_before_the_join(spark):
     assert re.search(r"Filter .*conv\(substring\(md5\(.* IN \(\d+,\d+\)", below)
 
 
+def test_first_ids_of_vectors_are_sorted_by_a_number(spark):
+    rows = _labelled(spark).selectExpr("record_id", "0L AS _group", "array(features[0], features[2]) AS _vec")
+    first = sampling._first_ids(rows, "record_id", 2)
+    assert re.search(r"Sort \[_hash#\d+L? ASC", first._jdf.queryExecution().executedPlan().toString())
+    want = {}
+    for r in rows.orderBy("record_id").collect():
+        want.setdefault(tuple(r._vec), []).append(r.record_id)
+    assert {tuple(r._vec): r._ids for r in first.collect()} == {vec: ids[:3] for vec, ids in want.items()}
+
+
 def test_listed_neighbours_give_the_same_synthetic_rows(spark):
     train = _labelled(spark)
     rows = lambda knn: sorted((r.record_id, r.features, r.label, r.synthetic)
